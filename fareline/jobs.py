@@ -341,3 +341,406 @@ SELECT d.source_month, d.delivered_rows, coalesce(s.staged_rows, 0) AS staged_ro
 FROM delivered d LEFT JOIN staged s USING (source_month) LEFT JOIN recorded r USING (source_month)
 ORDER BY d.source_month
 """
+
+
+# -- DuckDB statements of what the jobs return -----------------------------
+#
+# Each statement below restates one job in DuckDB SQL over the same input
+# tables, registered as views under their table names. They are independent
+# restatements used to test the Spark jobs (DuckDB numbers weekdays from 0
+# on Sunday, so weekday numbers add 1).
+
+# trip_records in staging types, and the raw rows of 2024.
+_STAGED_DELIVERIES_CTE = """
+deliveries AS (
+  SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance, CAST(RatecodeID AS BIGINT) AS RatecodeID,
+         store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         CAST(payment_type AS BIGINT) AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+         improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, source_file
+  FROM trip_records
+),
+raw AS (
+  SELECT * EXCLUDE (source_file) FROM deliveries
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
+)"""
+
+_VALID_2024 = """
+  tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND tpep_pickup_datetime < tpep_dropoff_datetime
+  AND tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01 00:00:00'
+  AND VendorID IS NOT NULL AND passenger_count > 0 AND trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0"""
+
+# Silver over the deliveries: the valid raw rows, cleaned and enriched.
+_SILVER_CTE = (
+    "WITH"
+    + _STAGED_DELIVERIES_CTE
+    + """,
+silver AS (
+  SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+         date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) // 60 AS trip_duration_minutes,
+         CASE WHEN passenger_count > 6 THEN 6 ELSE passenger_count END AS passenger_count,
+         trip_distance, coalesce(RatecodeID, 1) AS RatecodeID, upper(coalesce(store_and_fwd_flag, 'N')) AS store_and_fwd_flag,
+         PULocationID, DOLocationID, coalesce(payment_type, 1) AS payment_type,
+         CASE WHEN fare_amount < 0 THEN 0.0 ELSE coalesce(fare_amount, 0.0) END AS fare_amount,
+         CASE WHEN extra < 0 THEN 0.0 ELSE coalesce(extra, 0.0) END AS extra,
+         CASE WHEN mta_tax < 0 THEN 0.0 ELSE coalesce(mta_tax, 0.0) END AS mta_tax,
+         CASE WHEN tip_amount < 0 THEN 0.0 ELSE coalesce(tip_amount, 0.0) END AS tip_amount,
+         CASE WHEN tolls_amount < 0 THEN 0.0 ELSE coalesce(tolls_amount, 0.0) END AS tolls_amount,
+         CASE WHEN improvement_surcharge < 0 THEN 0.0 ELSE coalesce(improvement_surcharge, 0.0) END AS improvement_surcharge,
+         CASE WHEN total_amount < 0 THEN 0.0 ELSE coalesce(total_amount, 0.0) END AS total_amount,
+         CASE WHEN congestion_surcharge < 0 THEN 0.0 ELSE coalesce(congestion_surcharge, 0.0) END AS congestion_surcharge,
+         CASE WHEN Airport_fee < 0 THEN 0.0 ELSE coalesce(Airport_fee, 0.0) END AS Airport_fee,
+         CAST(year(tpep_pickup_datetime) AS BIGINT) AS pickup_year, CAST(month(tpep_pickup_datetime) AS BIGINT) AS pickup_month,
+         CAST(day(tpep_pickup_datetime) AS BIGINT) AS pickup_day, CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+         CAST(dayofweek(tpep_pickup_datetime) + 1 AS BIGINT) AS pickup_dayofweek, dayname(tpep_pickup_datetime) AS pickup_day_name,
+         CASE WHEN date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) // 60 > 0
+              THEN trip_distance / (date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) // 60) * 60
+              ELSE 0.0 END AS avg_speed_mph
+  FROM raw WHERE """
+    + _VALID_2024
+    + """
+),
+cents AS (
+  SELECT *, CAST(round(trip_distance * 100) AS BIGINT) AS dist_c, CAST(round(fare_amount * 100) AS BIGINT) AS fare_c,
+         CAST(round(tip_amount * 100) AS BIGINT) AS tip_c, CAST(round(total_amount * 100) AS BIGINT) AS total_c,
+         CAST(pickup_datetime AS DATE) AS trip_date
+  FROM silver
+)
+"""
+)
+
+
+def _r2(num: str, den: str) -> str:
+    """Exact two-decimal rounding of num / den (both whole), halves away from zero."""
+    return f"(CASE WHEN ({num}) < 0 THEN -1 ELSE 1 END * ((200 * abs({num}) + ({den})) // (2 * ({den}))) / 100.0)"
+
+
+SILVER_TRIPS_SQL = _SILVER_CTE + "SELECT * EXCLUDE (dist_c, fare_c, tip_c, total_c, trip_date) FROM cents"
+
+VALID_TRIPS_SQL = "WITH" + _STAGED_DELIVERIES_CTE + " SELECT * FROM raw WHERE " + _VALID_2024
+
+RAW_YEAR_SQL = """
+SELECT * EXCLUDE (source_month, source_filename, upload_timestamp) FROM staged_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+"""
+
+RAW_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM (" + RAW_YEAR_SQL + ")"
+
+PERIOD_SLICE_SQL = """
+SELECT * FROM staged_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+"""
+
+SCAN_MONTH_SQL = "SELECT * EXCLUDE (source_file) FROM trip_records WHERE source_file = 'trips_2024-01.parquet'"
+
+SILVER_SNAKE_CASE_SQL = (
+    "WITH"
+    + _STAGED_DELIVERIES_CTE
+    + """
+SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       passenger_count, trip_distance, RatecodeID AS rate_code_id, store_and_fwd_flag,
+       PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, payment_type, fare_amount, extra,
+       mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee AS airport_fee
+FROM raw WHERE """
+    + _VALID_2024
+)
+
+MONTHLY_STATS_SQL = _SILVER_CTE + f"""
+SELECT pickup_year, pickup_month, monthname(make_date(pickup_year, pickup_month, 1)) AS month_name,
+       make_date(pickup_year, pickup_month, 1) AS month_start_date, count(*) AS total_trips,
+       sum(dist_c) / 100.0 AS total_distance, {_r2('sum(dist_c)', '100 * count(*)')} AS avg_distance,
+       {_r2('sum(trip_duration_minutes)', 'count(*)')} AS avg_duration_minutes, round(avg(avg_speed_mph), 2) AS avg_speed_mph,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers, {_r2('sum(passenger_count)', 'count(*)')} AS avg_passengers_per_trip,
+       sum(fare_c) / 100.0 AS total_fare, {_r2('sum(fare_c)', '100 * count(*)')} AS avg_fare,
+       sum(tip_c) / 100.0 AS total_tips, {_r2('sum(tip_c)', '100 * count(*)')} AS avg_tip,
+       sum(total_c) / 100.0 AS total_revenue, {_r2('sum(total_c)', '100 * count(*)')} AS avg_total,
+       CAST(count_if(payment_type = 1) AS BIGINT) AS credit_card_trips, CAST(count_if(payment_type = 2) AS BIGINT) AS cash_trips,
+       {_r2('100 * count_if(payment_type = 1)', 'count(*)')} AS credit_card_pct,
+       CAST(count_if(pickup_hour BETWEEN 6 AND 9) AS BIGINT) AS morning_rush_trips,
+       CAST(count_if(pickup_hour BETWEEN 16 AND 19) AS BIGINT) AS evening_rush_trips,
+       CAST(count_if(pickup_dayofweek IN (1, 7)) AS BIGINT) AS weekend_trips,
+       CAST(count_if(pickup_dayofweek BETWEEN 2 AND 6) AS BIGINT) AS weekday_trips
+FROM cents GROUP BY pickup_year, pickup_month
+"""
+
+DAILY_STATS_SQL = _SILVER_CTE + f"""
+SELECT trip_date, dayname(trip_date) AS day_name, CAST(dayofweek(trip_date) + 1 AS BIGINT) AS pickup_dayofweek,
+       count(*) AS daily_trips, sum(total_c) / 100.0 AS daily_revenue,
+       {_r2('sum(dist_c)', '100 * count(*)')} AS avg_distance, {_r2('sum(trip_duration_minutes)', 'count(*)')} AS avg_duration,
+       {_r2('sum(fare_c)', '100 * count(*)')} AS avg_fare
+FROM cents GROUP BY trip_date
+"""
+
+HOURLY_STATS_SQL = _SILVER_CTE + f"""
+SELECT pickup_hour, 'Hour ' || CAST(pickup_hour AS VARCHAR) || ':00' AS hour_label, count(*) AS trips_per_hour,
+       {_r2('sum(dist_c)', '100 * count(*)')} AS avg_distance, {_r2('sum(total_c)', '100 * count(*)')} AS avg_revenue,
+       {_r2('sum(trip_duration_minutes)', 'count(*)')} AS avg_duration, sum(total_c) / 100.0 AS total_revenue_hour
+FROM cents GROUP BY pickup_hour
+"""
+
+LOCATION_STATS_SQL = _SILVER_CTE + f"""
+SELECT PULocationID AS location_id, count(*) AS pickup_count, {_r2('sum(dist_c)', '100 * count(*)')} AS avg_trip_distance,
+       {_r2('sum(total_c)', '100 * count(*)')} AS avg_revenue, sum(total_c) / 100.0 AS total_revenue_location
+FROM cents GROUP BY PULocationID HAVING count(*) > 1000
+"""
+
+TOP_LOCATIONS_SQL = "SELECT * FROM (" + LOCATION_STATS_SQL + ") ORDER BY pickup_count DESC, location_id LIMIT 100"
+
+GOLD_SUMMARY_SQL = f"""
+WITH m AS ({MONTHLY_STATS_SQL}), d AS ({DAILY_STATS_SQL}), h AS ({HOURLY_STATS_SQL}), z AS ({TOP_LOCATIONS_SQL})
+SELECT 'monthly' AS aggregation_type, CAST(pickup_month AS VARCHAR) AS dimension_value, month_name AS dimension_label,
+       month_start_date AS reference_date, total_trips, total_distance, avg_distance, avg_duration_minutes, avg_speed_mph,
+       total_revenue, avg_total AS avg_revenue_per_trip, total_passengers, avg_passengers_per_trip, credit_card_trips,
+       cash_trips, credit_card_pct, morning_rush_trips, evening_rush_trips, weekend_trips, weekday_trips,
+       CAST(NULL AS BIGINT) AS pickup_count, CAST(NULL AS VARCHAR) AS hour_label FROM m
+UNION ALL
+SELECT 'daily', strftime(trip_date, '%Y-%m-%d'), day_name, trip_date, daily_trips, NULL, avg_distance, avg_duration, NULL,
+       daily_revenue, {_r2('CAST(round(daily_revenue * 100) AS BIGINT)', '100 * daily_trips')}, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN pickup_dayofweek IN (1, 7) THEN daily_trips ELSE 0 END,
+       CASE WHEN pickup_dayofweek IN (1, 7) THEN 0 ELSE daily_trips END, NULL, NULL FROM d
+UNION ALL
+SELECT 'hourly', CAST(pickup_hour AS VARCHAR), hour_label, NULL, trips_per_hour, NULL, avg_distance, avg_duration, NULL,
+       total_revenue_hour, avg_revenue, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, hour_label FROM h
+UNION ALL
+SELECT 'top_locations', CAST(location_id AS VARCHAR), 'Location ' || CAST(location_id AS VARCHAR), NULL, NULL, NULL,
+       avg_trip_distance, NULL, NULL, total_revenue_location, avg_revenue, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, pickup_count, NULL FROM z
+"""
+
+SILVER_PROFILE_SQL = _SILVER_CTE + """
+SELECT count(*) AS total_rows, count(DISTINCT trip_date) AS unique_days, min(pickup_datetime) AS first_trip,
+       max(pickup_datetime) AS last_trip FROM cents
+"""
+
+DAILY_PAYMENT_METRICS_SQL = f"""
+WITH s AS ({SILVER_SNAKE_CASE_SQL})
+SELECT CAST(pickup_datetime AS DATE) AS trip_date, payment_type, count(*) AS trip_count,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
+       sum(CAST(round(trip_distance * 100) AS BIGINT)) / 100.0 AS total_distance,
+       sum(CAST(round(fare_amount * 100) AS BIGINT)) / 100.0 AS total_fare_amount,
+       sum(CAST(round(tip_amount * 100) AS BIGINT)) / 100.0 AS total_tip_amount,
+       sum(CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_amount,
+       avg(fare_amount) AS avg_fare_amount, avg(trip_distance) AS avg_trip_distance, avg(tip_amount) AS avg_tip_amount
+FROM s GROUP BY 1, 2
+"""
+
+PAYMENT_SUMMARY_SQL = f"""
+WITH d AS ({DAILY_PAYMENT_METRICS_SQL})
+SELECT payment_type, count(*) AS days_with_data, CAST(sum(trip_count) AS BIGINT) AS total_trips,
+       sum(CAST(round(total_amount * 100) AS BIGINT)) / 100.0 AS total_revenue
+FROM d GROUP BY payment_type
+"""
+
+REJECTED_TRIPS_SQL = "WITH" + _STAGED_DELIVERIES_CTE + """
+SELECT * FROM (
+  SELECT *, list_filter([
+      CASE WHEN tpep_pickup_datetime IS NULL THEN 'null_pickup' END,
+      CASE WHEN tpep_dropoff_datetime IS NULL THEN 'null_dropoff' END,
+      CASE WHEN NOT coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false) THEN 'not_before_dropoff' END,
+      CASE WHEN NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01', false) THEN 'outside_year' END,
+      CASE WHEN VendorID IS NULL THEN 'null_vendor' END,
+      CASE WHEN NOT coalesce(passenger_count > 0, false) THEN 'no_passengers' END,
+      CASE WHEN NOT coalesce(trip_distance > 0, false) THEN 'no_distance' END,
+      CASE WHEN NOT coalesce(fare_amount >= 0, false) THEN 'negative_fare' END,
+      CASE WHEN NOT coalesce(total_amount >= 0, false) THEN 'negative_total' END], lambda x: x IS NOT NULL) AS reasons
+  FROM raw) WHERE len(reasons) > 0
+"""
+
+STAGING_PROFILE_SQL = """
+SELECT count(*) AS total_rows,
+       count_if(tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01') AS rows_in_year,
+       count_if(tpep_pickup_datetime IS NULL) AS null_pickups,
+       min(tpep_pickup_datetime) AS earliest_pickup, max(tpep_pickup_datetime) AS latest_pickup
+FROM staged_trips
+"""
+
+ROWS_BY_YEAR_SQL = """
+SELECT CAST(year(tpep_pickup_datetime) AS BIGINT) AS year, count(*) AS row_count
+FROM trip_records GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+BATCH_PROFILE_SQL = """
+SELECT source_month, count(*) AS row_count, min(tpep_pickup_datetime) AS min_date, max(tpep_pickup_datetime) AS max_date
+FROM staged_trips GROUP BY source_month ORDER BY source_month
+"""
+
+STRAY_ROWS_SQL = """
+WITH f AS (
+  SELECT *, make_timestamp(CAST(substring(source_file, 7, 4) AS BIGINT), CAST(substring(source_file, 12, 2) AS BIGINT), 1, 0, 0, 0) AS m0
+  FROM trip_records
+)
+SELECT source_file, count(*) AS file_rows,
+       count_if(tpep_pickup_datetime >= m0 AND tpep_pickup_datetime < m0 + INTERVAL 1 MONTH) AS in_month,
+       count_if(tpep_pickup_datetime < m0) AS before_month,
+       count_if(tpep_pickup_datetime >= m0 + INTERVAL 1 MONTH) AS after_month,
+       count_if(tpep_pickup_datetime IS NULL) AS null_pickup
+FROM f GROUP BY source_file
+"""
+
+DUPLICATE_TRIPS_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM trip_records GROUP BY ALL)
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS file_rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows FROM d GROUP BY source_file
+"""
+
+# Resent rows in staging types (NaN as NULL, codes as bigint).
+_RESENT_CTE = """
+resent AS (
+  SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END AS BIGINT) AS passenger_count,
+         CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END AS trip_distance,
+         CAST(CASE WHEN isnan(RatecodeID) THEN NULL ELSE RatecodeID END AS BIGINT) AS RatecodeID,
+         store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+         CAST(payment_type AS BIGINT) AS payment_type,
+         CASE WHEN isnan(fare_amount) THEN NULL ELSE fare_amount END AS fare_amount,
+         CASE WHEN isnan(extra) THEN NULL ELSE extra END AS extra,
+         CASE WHEN isnan(mta_tax) THEN NULL ELSE mta_tax END AS mta_tax,
+         CASE WHEN isnan(tip_amount) THEN NULL ELSE tip_amount END AS tip_amount,
+         CASE WHEN isnan(tolls_amount) THEN NULL ELSE tolls_amount END AS tolls_amount,
+         CASE WHEN isnan(improvement_surcharge) THEN NULL ELSE improvement_surcharge END AS improvement_surcharge,
+         CASE WHEN isnan(total_amount) THEN NULL ELSE total_amount END AS total_amount,
+         CASE WHEN isnan(congestion_surcharge) THEN NULL ELSE congestion_surcharge END AS congestion_surcharge,
+         CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END AS Airport_fee,
+         source_file
+  FROM resent_trip_records
+)"""
+
+# Brute-force cent-tolerance match of row a against row b.
+_MATCHES = """a.tpep_pickup_datetime = b.tpep_pickup_datetime AND a.tpep_dropoff_datetime = b.tpep_dropoff_datetime
+  AND a.VendorID = b.VendorID AND abs(a.trip_distance - b.trip_distance) < 0.01 AND abs(a.total_amount - b.total_amount) < 0.01"""
+
+ROWS_PRESENT_SQL = "WITH" + _RESENT_CTE + f"""
+SELECT * FROM resent a WHERE EXISTS (SELECT 1 FROM staged_trips b WHERE {_MATCHES})
+"""
+
+ROWS_ABSENT_SQL = "WITH" + _RESENT_CTE + f"""
+SELECT * FROM resent a WHERE NOT EXISTS (SELECT 1 FROM staged_trips b WHERE {_MATCHES})
+"""
+
+CONFORM_SCHEMA_SQL = "WITH" + _STAGED_DELIVERIES_CTE + "," + _RESENT_CTE + """
+SELECT * FROM deliveries UNION ALL SELECT * FROM resent
+"""
+
+RESENT_DIFF_SQL = "WITH" + _STAGED_DELIVERIES_CTE + "," + _RESENT_CTE + f""",
+first AS (SELECT * FROM deliveries WHERE source_file IN (SELECT source_file FROM resent)),
+r AS (
+  SELECT source_file, count(*) AS resent_rows,
+         count_if(EXISTS (SELECT 1 FROM first b WHERE b.source_file = a.source_file AND {_MATCHES})) AS kept_rows
+  FROM resent a GROUP BY source_file
+),
+f AS (
+  SELECT source_file, count(*) AS first_rows,
+         count_if(NOT EXISTS (SELECT 1 FROM resent b WHERE b.source_file = a.source_file AND {_MATCHES})) AS withdrawn_rows
+  FROM first a GROUP BY source_file
+)
+SELECT r.source_file, r.resent_rows, coalesce(f.first_rows, 0) AS first_rows, r.kept_rows,
+       r.resent_rows - r.kept_rows AS new_rows, coalesce(f.withdrawn_rows, 0) AS withdrawn_rows
+FROM r LEFT JOIN f USING (source_file)
+"""
+
+BATCH_COUNTS_MATCH_SQL = """
+WITH i AS (SELECT source_file, count(*) AS incoming_rows FROM trip_records GROUP BY 1),
+     s AS (SELECT source_filename AS source_file, count(*) AS staged_rows FROM staged_trips GROUP BY 1)
+SELECT i.source_file, i.incoming_rows, coalesce(s.staged_rows, 0) AS staged_rows,
+       i.incoming_rows = coalesce(s.staged_rows, 0) AS loaded
+FROM i LEFT JOIN s USING (source_file)
+"""
+
+BATCH_LOADED_SQL = f"""
+WITH e AS (
+  SELECT source_file, min(tpep_pickup_datetime) AS lo, max(tpep_pickup_datetime) AS hi FROM trip_records GROUP BY 1
+),
+ends AS (
+  SELECT t.source_file, t.tpep_pickup_datetime = e.lo AS is_lo, t.tpep_pickup_datetime = e.hi AS is_hi,
+         EXISTS (SELECT 1 FROM staged_trips b WHERE {_MATCHES.replace('a.', 't.')}) AS hit
+  FROM trip_records t JOIN e ON t.source_file = e.source_file
+  WHERE t.tpep_pickup_datetime = e.lo OR t.tpep_pickup_datetime = e.hi
+)
+SELECT f.source_file, coalesce(bool_or(is_lo AND hit) AND bool_or(is_hi AND hit), false) AS loaded
+FROM (SELECT DISTINCT source_file FROM trip_records) f LEFT JOIN ends USING (source_file)
+GROUP BY f.source_file
+"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM staged_trips"
+IS_EMPTY_SQL = "SELECT count(*) = 0 AS is_empty FROM staged_trips"
+TIME_BOUNDS_SQL = "SELECT min(tpep_pickup_datetime) AS min_value, max(tpep_pickup_datetime) AS max_value FROM staged_trips"
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH g AS ({GOLD_SUMMARY_SQL}), s AS ({SILVER_TRIPS_SQL}), r AS ({REJECTED_TRIPS_SQL})
+SELECT (SELECT count(*) FROM trip_records) AS staging_rows,
+       (SELECT count(*) FROM trip_records WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01'
+          AND tpep_pickup_datetime < TIMESTAMP '2025-01-01') AS raw_rows,
+       (SELECT count(*) FROM s) AS silver_rows, (SELECT count(*) FROM r) AS rejected_rows, (SELECT count(*) FROM g) AS gold_rows
+"""
+
+# Month number of an exact English month name, else NULL.
+_MONTH_NO = (
+    "nullif(list_position(['January','February','March','April','May','June','July','August','September',"
+    "'October','November','December'], month_loaded), 0)"
+)
+
+
+def _last_month_sql(alias: str, status_filter: str) -> str:
+    return f"""
+WITH c AS (SELECT run_timestamp, CAST({_MONTH_NO} AS BIGINT) AS m FROM run_ledger
+           WHERE pipeline_name = 'incremental' AND month_loaded <> 'full year' {status_filter}),
+     t AS (SELECT m FROM c ORDER BY run_timestamp DESC, m DESC NULLS LAST LIMIT 1)
+SELECT (SELECT m FROM t) AS {alias}
+"""
+
+
+LAST_ATTEMPTED_MONTH_SQL = _last_month_sql("last_attempted_month", "")
+LAST_SUCCESSFUL_MONTH_SQL = _last_month_sql("last_successful_month", "AND status = 'SUCCESS'")
+LAST_COMPLETED_MONTH_SQL = _last_month_sql("last_completed_month", "AND status IN ('SUCCESS', 'SKIPPED')")
+
+NEXT_MONTH_SQL = f"""
+WITH l AS ({LAST_COMPLETED_MONTH_SQL})
+SELECT CAST(CASE WHEN last_completed_month IS NULL THEN 1 WHEN last_completed_month >= 12 THEN NULL
+            ELSE last_completed_month + 1 END AS BIGINT) AS next_month FROM l
+"""
+
+YEAR_COMPLETE_SQL = """
+SELECT (count_if(month_loaded = 'full year' AND status = 'SUCCESS') > 0
+        OR count(DISTINCT CASE WHEN pipeline_name = 'incremental' AND status = 'SUCCESS'
+                               AND month_loaded <> 'full year' THEN month_loaded END) = 12) AS year_complete
+FROM run_ledger
+"""
+
+LOADED_MONTHS_SQL = f"""
+SELECT DISTINCT CAST({_MONTH_NO} AS BIGINT) AS month FROM run_ledger
+WHERE status = 'SUCCESS' AND month_loaded <> 'full year' AND {_MONTH_NO} IS NOT NULL ORDER BY 1
+"""
+
+# Latest run per pipeline; ties on the time go to the largest remaining fields.
+LATEST_RUN_PER_JOB_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY pipeline_name ORDER BY run_timestamp DESC, date_range DESC NULLS LAST,
+         month_loaded DESC NULLS LAST, status DESC NULLS LAST, rows_loaded DESC NULLS LAST, runtime DESC NULLS LAST,
+         error_message DESC NULLS LAST) AS rn
+  FROM run_ledger) WHERE rn = 1
+"""
+
+LAST_SUCCESSFUL_RUN_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (ORDER BY run_timestamp DESC, date_range DESC NULLS LAST,
+         month_loaded DESC NULLS LAST, status DESC NULLS LAST, rows_loaded DESC NULLS LAST, runtime DESC NULLS LAST,
+         error_message DESC NULLS LAST) AS rn
+  FROM run_ledger WHERE pipeline_name = 'incremental' AND status = 'SUCCESS') WHERE rn = 1
+"""
+
+BOOTSTRAP_TABLES_SQL = """
+SELECT 'ledger' AS table_name, count(*) AS row_count FROM run_ledger
+UNION ALL SELECT 'staging', count(*) FROM staged_trips
+UNION ALL SELECT 'raw', count(*) FROM staged_trips
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+"""
+
+REFRESH_RAW_SQL = """
+SELECT count(*) AS raw_rows FROM staged_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'
+"""
+
+RELOAD_YEAR_SQL = REFRESH_RAW_SQL.replace("raw_rows", "rows_inserted")
+
+WRITE_PARTITIONED_SQL = "SELECT * FROM staged_trips"
