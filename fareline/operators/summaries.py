@@ -16,7 +16,7 @@ two decimals in integer arithmetic, halves away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import cents, day_name, month_name, r2_ratio
@@ -187,88 +187,131 @@ def top_locations(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZO
     return top_from_locations(location_stats(silver, min_trips), k)
 
 
-def _gold_part(df: DataFrame, kind: str, **cols: Column) -> DataFrame:
-    out = [F.lit(kind).alias("aggregation_type")]
+def _kind_cols(kind: str, monthly: dict, daily: dict, hourly: dict, zones: dict) -> list[Column]:
+    out = [kind.alias("aggregation_type")]
     for f in GOLD_SCHEMA.fields[1:]:
-        c = cols.get(f.name)
+        c = None
+        for name, cols in (("monthly", monthly), ("daily", daily), ("hourly", hourly), ("top_locations", zones)):
+            if f.name in cols:
+                branch = cols[f.name].cast(f.dataType)
+                c = F.when(kind == name, branch) if c is None else c.when(kind == name, branch)
         out.append((c if c is not None else F.lit(None)).cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    return out
 
 
 def gold_summary(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:
     """The gold layer: monthly, daily, hourly and top-zone rows in one 22-column table.
 
-    Columns that do not apply to a kind of row are NULL. Rows are ordered by
-    kind, reference date, then dimension value compared as text."""
-    cube = trip_cube(silver)
-    m = monthly_from_cube(cube)
-    d = daily_from_cube(cube)
-    h = hourly_from_cube(cube)
-    z = top_from_locations(locations_from_cube(cube, min_trips), k)
-    col = F.col
-    monthly = _gold_part(
-        m,
-        "monthly",
-        dimension_value=col("pickup_month").cast("string"),
-        dimension_label=col("month_name"),
-        reference_date=col("month_start_date"),
-        total_trips=col("total_trips"),
-        total_distance=col("total_distance"),
-        avg_distance=col("avg_distance"),
-        avg_duration_minutes=col("avg_duration_minutes"),
-        avg_speed_mph=col("avg_speed_mph"),
-        total_revenue=col("total_revenue"),
-        avg_revenue_per_trip=col("avg_total"),
-        total_passengers=col("total_passengers"),
-        avg_passengers_per_trip=col("avg_passengers_per_trip"),
-        credit_card_trips=col("credit_card_trips"),
-        cash_trips=col("cash_trips"),
-        credit_card_pct=col("credit_card_pct"),
-        morning_rush_trips=col("morning_rush_trips"),
-        evening_rush_trips=col("evening_rush_trips"),
-        weekend_trips=col("weekend_trips"),
-        weekday_trips=col("weekday_trips"),
+    Columns that do not apply to a kind of row are NULL. All four grains come
+    from one grouping-sets aggregate over the trip cube, so silver is read
+    once; the top-zone cut is a rank over the zone rows, which number at most
+    the zones. Store it ordered by ``GOLD_ORDER``."""
+    cube = trip_cube(silver).select(
+        "*",
+        F.year("trip_date").cast("long").alias("pickup_year"),
+        F.month("trip_date").cast("long").alias("pickup_month"),
     )
-    weekend = col("pickup_dayofweek").isin(1, 7)
-    daily = _gold_part(
-        d,
-        "daily",
-        dimension_value=F.date_format("trip_date", "yyyy-MM-dd"),
-        dimension_label=col("day_name"),
-        reference_date=col("trip_date"),
-        total_trips=col("daily_trips"),
-        avg_distance=col("avg_distance"),
-        avg_duration_minutes=col("avg_duration"),
-        total_revenue=col("daily_revenue"),
-        # The revenue is already exact to the cent, so rounding the rounded
-        # revenue over the trip count is the cent-exact mean.
-        avg_revenue_per_trip=r2_ratio(F.round(col("daily_revenue") * 100).cast("long"), col("daily_trips"), 100),
-        weekend_trips=F.when(weekend, col("daily_trips")).otherwise(F.lit(0)),
-        weekday_trips=F.when(weekend, F.lit(0)).otherwise(col("daily_trips")),
+    dow = F.dayofweek("trip_date")
+    hour = F.col("pickup_hour")
+    g = cube.groupingSets(
+        [["pickup_year", "pickup_month"], ["trip_date"], ["pickup_hour"], ["zone"]],
+        "pickup_year",
+        "pickup_month",
+        "trip_date",
+        "pickup_hour",
+        "zone",
+    ).agg(
+        *_sums(
+            _n_when(hour.between(*MORNING_RUSH)).alias("morning"),
+            _n_when(hour.between(*EVENING_RUSH)).alias("evening"),
+            _n_when(dow.isin(1, 7)).alias("weekend"),
+            _n_when(dow.between(2, 6)).alias("weekday"),
+        ),
+        F.grouping("pickup_month").alias("g_month"),
+        F.grouping("trip_date").alias("g_date"),
+        F.grouping("pickup_hour").alias("g_hour"),
     )
-    hourly = _gold_part(
-        h,
-        "hourly",
-        dimension_value=col("pickup_hour").cast("string"),
-        dimension_label=col("hour_label"),
-        total_trips=col("trips_per_hour"),
-        avg_distance=col("avg_distance"),
-        avg_duration_minutes=col("avg_duration"),
-        total_revenue=col("total_revenue_hour"),
-        avg_revenue_per_trip=col("avg_revenue"),
-        hour_label=col("hour_label"),
+    kind = (
+        F.when(F.col("g_month") == 0, F.lit("monthly"))
+        .when(F.col("g_date") == 0, F.lit("daily"))
+        .when(F.col("g_hour") == 0, F.lit("hourly"))
+        .otherwise(F.lit("top_locations"))
+    )
+    col = F.col
+    total = _money("total_c")
+    avg_total = _mean2("total_c", 100)
+    avg_dist = _mean2("distance_c", 100)
+    avg_minutes = _mean2("minutes")
+    ddow = F.dayofweek("trip_date")
+    weekend = ddow.isin(1, 7)
+    hour_label = F.concat(F.lit("Hour "), col("pickup_hour").cast("string"), F.lit(":00"))
+    zone_text = col("zone").cast("string")
+    rows = g.select(
+        *_kind_cols(
+            kind,
+            monthly=dict(
+                dimension_value=col("pickup_month").cast("string"),
+                dimension_label=month_name("pickup_month"),
+                reference_date=F.make_date("pickup_year", "pickup_month", F.lit(1)),
+                total_trips=col("n"),
+                total_distance=_money("distance_c"),
+                avg_distance=avg_dist,
+                avg_duration_minutes=avg_minutes,
+                avg_speed_mph=F.round(col("speed") / col("n"), 2),
+                total_revenue=total,
+                avg_revenue_per_trip=avg_total,
+                total_passengers=col("passengers"),
+                avg_passengers_per_trip=_mean2("passengers"),
+                credit_card_trips=col("card"),
+                cash_trips=col("cash"),
+                credit_card_pct=r2_ratio(col("card") * F.lit(100), col("n")),
+                morning_rush_trips=col("morning"),
+                evening_rush_trips=col("evening"),
+                weekend_trips=col("weekend"),
+                weekday_trips=col("weekday"),
+            ),
+            daily=dict(
+                dimension_value=F.date_format("trip_date", "yyyy-MM-dd"),
+                dimension_label=day_name(ddow),
+                reference_date=col("trip_date"),
+                total_trips=col("n"),
+                avg_distance=avg_dist,
+                avg_duration_minutes=avg_minutes,
+                total_revenue=total,
+                # The daily revenue is exact to the cent, so the mean of the
+                # rounded revenue over the trips is the cent-exact mean.
+                avg_revenue_per_trip=avg_total,
+                weekend_trips=F.when(weekend, col("n")).otherwise(F.lit(0)),
+                weekday_trips=F.when(weekend, F.lit(0)).otherwise(col("n")),
+            ),
+            hourly=dict(
+                dimension_value=col("pickup_hour").cast("string"),
+                dimension_label=hour_label,
+                total_trips=col("n"),
+                avg_distance=avg_dist,
+                avg_duration_minutes=avg_minutes,
+                total_revenue=total,
+                avg_revenue_per_trip=avg_total,
+                hour_label=hour_label,
+            ),
+            zones=dict(
+                dimension_value=zone_text,
+                dimension_label=F.concat(F.lit("Location "), zone_text),
+                avg_distance=avg_dist,
+                total_revenue=total,
+                avg_revenue_per_trip=avg_total,
+                pickup_count=col("n"),
+            ),
+        ),
+        col("n").alias("_n"),
+        col("zone").alias("_zone"),
     )
-    zones = _gold_part(
-        z,
-        "top_locations",
-        dimension_value=col("location_id").cast("string"),
-        dimension_label=F.concat(F.lit("Location "), col("location_id").cast("string")),
-        avg_distance=col("avg_trip_distance"),
-        total_revenue=col("total_revenue_location"),
-        avg_revenue_per_trip=col("avg_revenue"),
-        pickup_count=col("pickup_count"),
+    zone_rows = F.col("aggregation_type") == "top_locations"
+    rank = F.row_number().over(
+        Window.partitionBy("aggregation_type").orderBy(F.desc("_n"), F.asc_nulls_last("_zone"))
     )
-    return monthly.unionByName(daily).unionByName(hourly).unionByName(zones)
+    kept = rows.where(~zone_rows | (F.col("_n") > min_trips))
+    return kept.withColumn("_rank", rank).where(~zone_rows | (F.col("_rank") <= k)).drop("_n", "_zone", "_rank")
 
 
 GOLD_ORDER = ["aggregation_type", "reference_date", "dimension_value"]
