@@ -60,9 +60,15 @@ def matched_pairs(
     extra = extra or []
     carry = carry or []
     lv = _values(left, extra)
-    rv = _values(right, extra + carry)
-    # Only right values whose key occurs on the left can match.
-    rv = rv.join(lv.select(*extra, *KEY_COLUMNS).distinct(), extra + KEY_COLUMNS, "left_semi")
+    # Only right rows whose key occurs on the left can match; cut the right
+    # side down to those before taking its distinct values.
+    keys = lv.select(*extra, *KEY_COLUMNS).distinct()
+    rv = (
+        right.select(*extra, *carry, *MATCH_COLUMNS)
+        .dropna(subset=MATCH_COLUMNS)
+        .join(keys, extra + KEY_COLUMNS, "left_semi")
+        .distinct()
+    )
     rv = rv.select(
         *[F.col(c).alias(f"r_{c}") for c in extra + carry + MATCH_COLUMNS],
         _cell("trip_distance", tolerance).alias("cd"),

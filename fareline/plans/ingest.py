@@ -24,11 +24,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fareline.operators.profiling import boundary_rows
 from fareline.operators.reconcile import TOLERANCE, matched_pairs
-from fareline.schemas import MATCH_COLUMNS
+from fareline.schemas import MATCH_COLUMNS, PICKUP
 from fareline.sources.deliveries import MissingMonthError, file_name, tag_provenance
 from fareline.tables.store import TripStore
 
@@ -50,31 +49,52 @@ def plan_loads(
     months: list[int],
     tolerance: float = TOLERANCE,
 ) -> list[MonthPlan]:
-    """Decide, month by month in order, which files are already staged."""
+    """Decide, month by month in order, which files are already staged.
+
+    Two passes: one aggregate over the month files gives each file's row
+    count and its two end rows (at most two rows per month reach the
+    driver), and one matching pass over staging and the month files finds
+    where each end row is present."""
     names = {file_name(year, m): m for m in months}
     files = deliveries.where(F.col("source_file").isin(list(names)))
-    sizes = {r["source_file"]: r["n"] for r in files.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spark = deliveries.sparkSession
+    ends_row = F.struct(*[F.col(c) for c in MATCH_COLUMNS])
+    profile = (
+        files.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.when(F.col(PICKUP).isNotNull(), ends_row)).alias("earliest"),
+            F.max(F.when(F.col(PICKUP).isNotNull(), ends_row)).alias("latest"),
+        )
+        .collect()
+    )
+    sizes = {r["source_file"]: int(r["n"]) for r in profile}
     missing = [n for n in names if n not in sizes]
     if missing:
         raise MissingMonthError(f"no delivered file {', '.join(sorted(missing))}")
 
-    ends = boundary_rows(files, MATCH_COLUMNS)
-    candidates = staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin")).unionByName(
-        files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin"))
-    )
-    pairs = matched_pairs(ends, candidates, tolerance, carry=["origin"])
-    hits = (
-        ends.join(pairs, MATCH_COLUMNS, "inner")
-        .select("source_file", "boundary", F.col("r_origin").alias("origin"))
-        .distinct()
-        .collect()
-    )
+    end_rows = [
+        (r["source_file"], which, *[r[which][c] for c in MATCH_COLUMNS])
+        for r in profile
+        for which in ("earliest", "latest")
+        if r[which] is not None
+    ]
     found: dict[tuple[str, str], set] = {}
-    for r in hits:
-        found.setdefault((r["source_file"], r["boundary"]), set()).add(r["origin"])
-    has_ends = {r["source_file"] for r in ends.select("source_file").distinct().collect()}
-
-    plans = [MonthPlan(m, n, int(sizes[n])) for n, m in sorted(names.items(), key=lambda kv: kv[1])]
+    if end_rows:
+        schema = StructType(
+            [StructField("source_file", StringType()), StructField("boundary", StringType())]
+            + [files.schema[c] for c in MATCH_COLUMNS]
+        )
+        ends = spark.createDataFrame(end_rows, schema)
+        candidates = staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin")).unionByName(
+            files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin"))
+        )
+        pairs = matched_pairs(ends, candidates, tolerance, carry=["origin"])
+        for r in ends.join(pairs, MATCH_COLUMNS, "inner").select("source_file", "boundary", "r_origin").collect():
+            found.setdefault((r["source_file"], r["boundary"]), set()).add(r["r_origin"])
+    has_ends = {f for f, _, *rest in end_rows}
+
+    plans = [MonthPlan(m, n, sizes[n]) for n, m in sorted(names.items(), key=lambda kv: kv[1])]
     appended: set[str] = set()
     for p in plans:
         def present(boundary: str) -> bool:
