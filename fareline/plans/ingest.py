@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fareline.operators.reconcile import TOLERANCE, matched_pairs
+from fareline.operators.reconcile import KEY_COLUMNS, NEAR_COLUMNS, TOLERANCE
 from fareline.schemas import MATCH_COLUMNS, PICKUP
 from fareline.sources.deliveries import MissingMonthError, file_name, tag_provenance
 from fareline.tables.store import TripStore
@@ -85,13 +85,26 @@ def plan_loads(
             [StructField("source_file", StringType()), StructField("boundary", StringType())]
             + [files.schema[c] for c in MATCH_COLUMNS]
         )
-        ends = spark.createDataFrame(end_rows, schema)
-        candidates = staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin")).unionByName(
-            files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin"))
+        # At most two end rows per month: small enough to broadcast to every
+        # task, so staging and the files are scanned once and never shuffled
+        # before the matches are reduced to distinct (file, end, origin).
+        ends = F.broadcast(spark.createDataFrame(end_rows, schema).alias("e"))
+        candidates = (
+            staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin"))
+            .unionByName(files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin")))
+            .alias("c")
         )
-        pairs = matched_pairs(ends, candidates, tolerance, carry=["origin"])
-        for r in ends.join(pairs, MATCH_COLUMNS, "inner").select("source_file", "boundary", "r_origin").collect():
-            found.setdefault((r["source_file"], r["boundary"]), set()).add(r["r_origin"])
+        cond = [F.col(f"c.{k}") == F.col(f"e.{k}") for k in KEY_COLUMNS]
+        near = [F.abs(F.col(f"c.{k}") - F.col(f"e.{k}")) < tolerance for k in NEAR_COLUMNS]
+        hits = (
+            candidates.join(ends, cond, "inner")
+            .where(near[0] & near[1])
+            .select(F.col("e.source_file"), F.col("e.boundary"), F.col("c.origin"))
+            .distinct()
+            .collect()
+        )
+        for r in hits:
+            found.setdefault((r["source_file"], r["boundary"]), set()).add(r["origin"])
     has_ends = {f for f, _, *rest in end_rows}
 
     plans = [MonthPlan(m, n, sizes[n]) for n, m in sorted(names.items(), key=lambda kv: kv[1])]
