@@ -111,6 +111,18 @@ def silver_trips(spark: SparkSession, tables_dir: str, year: int = YEAR, store_r
     return store.read("silver")
 
 
+def silver_month_slice(
+    spark: SparkSession, tables_dir: str, month: int = 1, year: int = YEAR, store_root: str | None = None
+) -> DataFrame:
+    """One pickup month of the stored silver layer, building silver first when
+    the store has none. Silver is partitioned by pickup month, so the filter
+    becomes a partition filter and only that month's folder is listed and read."""
+    store = store_for(spark, store_root)
+    if not store.exists("silver"):
+        store.write("silver", silver_from_deliveries(spark, tables_dir, year), "replace")
+    return store.read("silver").where(F.col("pickup_month") == F.lit(month))
+
+
 def silver_snake_case(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
     return cleaning.silver_snake_case(raw_from_deliveries(spark, tables_dir, year), year)
 
@@ -151,6 +163,10 @@ def gold_summary(spark: SparkSession, tables_dir: str, store_root: str | None =
     return store.read("gold")
 
 
+def zone_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.zone_daily_revenue(silver_from_deliveries(spark, tables_dir))
+
+
 def daily_payment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     snake = cleaning.silver_snake_case(raw_from_deliveries(spark, tables_dir))
     return summaries.daily_payment_metrics(snake)
@@ -278,6 +294,10 @@ def next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.next_month(run_ledger(spark, tables_dir))
 
 
+def ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.ledger_gaps(run_ledger(spark, tables_dir))
+
+
 def latest_run_per_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.latest_run_per_job(run_ledger(spark, tables_dir))
 
@@ -744,3 +764,34 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime <
 RELOAD_YEAR_SQL = REFRESH_RAW_SQL.replace("raw_rows", "rows_inserted")
 
 WRITE_PARTITIONED_SQL = "SELECT * FROM staged_trips"
+
+ZONE_DAILY_REVENUE_SQL = _SILVER_CTE + f"""
+SELECT trip_date, PULocationID AS location_id, count(*) AS trips, sum(fare_c) / 100.0 AS total_fare,
+       sum(tip_c) / 100.0 AS total_tips, sum(total_c) / 100.0 AS total_revenue,
+       {_r2('sum(total_c)', '100 * count(*)')} AS avg_revenue_per_trip
+FROM cents GROUP BY trip_date, PULocationID
+"""
+
+SILVER_MONTH_SLICE_SQL = SILVER_TRIPS_SQL + " WHERE pickup_month = 1"
+
+# Per month, its first load (a successful run of the month or of the full
+# year); a gap is a month first loaded after some later month, or never.
+LEDGER_GAPS_SQL = f"""
+WITH months AS (SELECT CAST(range AS BIGINT) AS month FROM range(1, 13)),
+loads AS (
+  SELECT CAST({_MONTH_NO} AS BIGINT) AS month, run_timestamp FROM run_ledger
+  WHERE status = 'SUCCESS' AND month_loaded <> 'full year' AND {_MONTH_NO} IS NOT NULL
+  UNION ALL
+  SELECT months.month, run_timestamp FROM run_ledger, months WHERE status = 'SUCCESS' AND month_loaded = 'full year'
+),
+firsts AS (
+  SELECT months.month, min(loads.run_timestamp) AS loaded_at
+  FROM months LEFT JOIN loads ON loads.month = months.month GROUP BY months.month
+),
+gaps AS (
+  SELECT f.month, f.loaded_at, (SELECT min(l.loaded_at) FROM firsts l WHERE l.month > f.month) AS opened FROM firsts f
+)
+SELECT month, monthname(make_date(2024, CAST(month AS INTEGER), 1)) AS month_name, opened AS gap_opened_at,
+       loaded_at AS gap_closed_at
+FROM gaps WHERE opened IS NOT NULL AND (loaded_at IS NULL OR opened < loaded_at)
+"""

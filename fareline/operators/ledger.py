@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import month_number
+from fareline.functions.columns import month_name, month_number
 from fareline.functions.labels import FULL_YEAR, date_range_label, month_label
 from fareline.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -120,6 +120,47 @@ def latest_run_per_job(ledger: DataFrame) -> DataFrame:
     return _expand(latest, "r")
 
 
+def ledger_gaps(ledger: DataFrame) -> DataFrame:
+    """Months that were skipped over: a later month of the year was loaded
+    successfully before them.
+
+    A month counts as loaded at its first successful monthly run, or at the
+    first successful full-year run, whichever is earlier. A gap opens when a
+    later month is first loaded and closes when the month itself is; a month
+    never loaded while a later one was has an open gap (NULL close). The
+    ledger is reduced to at most one first-load time per month with a
+    partial aggregate, so the rest works on twelve rows."""
+    ok = F.col("status") == SUCCESS
+    full = ok & (F.col("month_loaded") == FULL_YEAR)
+    first = ledger.agg(
+        F.min(F.when(full, F.col("run_timestamp"))).alias("full_at"),
+        *[
+            F.min(F.when(ok & (F.col("month_loaded") != FULL_YEAR) & (month_number("month_loaded") == m),
+                         F.col("run_timestamp"))).alias(f"m{m}")
+            for m in range(1, 13)
+        ],
+    )
+    loaded = first.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(m).cast("long").alias("month"),
+                               F.least(F.col(f"m{m}"), F.col("full_at")).alias("loaded_at"))
+                      for m in range(1, 13)])
+        ).alias("r")
+    ).select("r.month", "r.loaded_at")
+    later = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    opened = loaded.withColumn("gap_opened_at", F.min("loaded_at").over(later))
+    gaps = opened.where(
+        F.col("gap_opened_at").isNotNull()
+        & (F.col("loaded_at").isNull() | (F.col("gap_opened_at") < F.col("loaded_at")))
+    )
+    return gaps.select(
+        "month",
+        month_name("month").alias("month_name"),
+        "gap_opened_at",
+        F.col("loaded_at").alias("gap_closed_at"),
+    ).orderBy("month")
+
+
 def ledger_row(
     spark: SparkSession,
     pipeline_name: str,

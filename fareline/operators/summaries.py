@@ -187,6 +187,32 @@ def top_locations(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZO
     return top_from_locations(location_stats(silver, min_trips), k)
 
 
+def zone_daily_revenue(silver: DataFrame) -> DataFrame:
+    """Per (pickup date, pickup zone) with trips: trips, fare, tips and revenue.
+
+    The finest grain gold rolls up from, kept for zone-level dashboards. One
+    aggregate with map-side partial sums; its size is bounded by days times
+    zones, so a hot zone is combined inside each task before the shuffle."""
+    g = silver.groupBy(
+        F.to_date("pickup_datetime").alias("trip_date"),
+        F.col("PULocationID").alias("location_id"),
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(cents("fare_amount")).alias("fare_c"),
+        F.sum(cents("tip_amount")).alias("tip_c"),
+        F.sum(cents("total_amount")).alias("total_c"),
+    )
+    return g.select(
+        "trip_date",
+        "location_id",
+        F.col("n").alias("trips"),
+        _money("fare_c").alias("total_fare"),
+        _money("tip_c").alias("total_tips"),
+        _money("total_c").alias("total_revenue"),
+        _mean2("total_c", 100).alias("avg_revenue_per_trip"),
+    )
+
+
 def _kind_cols(kind: str, monthly: dict, daily: dict, hourly: dict, zones: dict) -> list[Column]:
     out = [kind.alias("aggregation_type")]
     for f in GOLD_SCHEMA.fields[1:]:

@@ -54,6 +54,9 @@ CASES = {
     "refresh_raw": (jobs.refresh_raw, jobs.REFRESH_RAW_SQL),
     "reload_year": (jobs.reload_year, jobs.RELOAD_YEAR_SQL),
     "write_partitioned": (jobs.write_partitioned, jobs.WRITE_PARTITIONED_SQL),
+    "zone_daily_revenue": (jobs.zone_daily_revenue, jobs.ZONE_DAILY_REVENUE_SQL),
+    "ledger_gaps": (jobs.ledger_gaps, jobs.LEDGER_GAPS_SQL),
+    "silver_month_slice": (jobs.silver_month_slice, jobs.SILVER_MONTH_SLICE_SQL),
 }
 
 
@@ -64,3 +67,12 @@ def test_job_matches_sql(spark, request, which, name):
     job, sql = CASES[name]
     expected = duck(tables_dir).execute(sql).df()
     assert_same_rows(job(spark, tables_dir), expected)
+
+
+def test_silver_month_slice_reads_one_partition(spark, sf0001, tmp_path):
+    root = str(tmp_path / "store")
+    whole = jobs.silver_trips(spark, sf0001, store_root=root)
+    one = jobs.silver_month_slice(spark, sf0001, month=3, store_root=root)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(pickup_month" in plan and "= 3)" in plan
+    assert one.count() == whole.where("pickup_month = 3").count() > 0

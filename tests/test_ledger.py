@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import random
+
 import pytest
 
 from fareline.functions.columns import MONTH_NAMES
@@ -86,3 +89,62 @@ def test_ledger_row_defaults(spark):
     assert (r.month_loaded, r.date_range, r.runtime, r.error_message) == ("March", "2024-03-01 to 2024-03-31", 0.0, "")
     with pytest.raises(ValueError):
         L.ledger_row(spark, "", "SUCCESS", 0, 2024)
+
+
+def gaps_by_hand(runs):
+    """Brute force: each month's first load, then every month first loaded
+    after some later month (or never)."""
+    first = {}
+    for _, m, s, t in runs:
+        if s != "SUCCESS":
+            continue
+        months = range(1, 13) if m == "full year" else ([MONTH_NAMES.index(m) + 1] if m in MONTH_NAMES else [])
+        for n in months:
+            first[n] = min(first.get(n, t), t)
+    out = []
+    for n in range(1, 13):
+        later = [first[k] for k in first if k > n]
+        if later and (n not in first or min(later) < first[n]):
+            out.append((n, min(later), first.get(n)))
+    return out
+
+
+GAP_CASES = [
+    [],
+    [("incremental", "January", "SUCCESS", 1), ("incremental", "February", "SUCCESS", 2)],
+    [("incremental", "March", "SUCCESS", 1), ("incremental", "January", "SUCCESS", 5)],
+    [("incremental", "March", "SUCCESS", 1), ("incremental", "January", "FAILED", 2), ("incremental", "Month-13", "SUCCESS", 0)],
+    [("incremental", "June", "SUCCESS", 3), ("full_refresh", "full year", "SUCCESS", 9), ("incremental", "May", "SUCCESS", 12)],
+    [("full_refresh", "full year", "SUCCESS", 4), ("incremental", "December", "SUCCESS", 1)],
+    [("incremental", "April", "SKIPPED", 1), ("incremental", "May", "SUCCESS", 2), ("incremental", "May", "SUCCESS", 2)],
+]
+
+
+@pytest.mark.parametrize("runs", GAP_CASES)
+def test_ledger_gaps_match_brute_force(spark, runs):
+    df = ledger(spark, runs)
+    got = L.ledger_gaps(df).collect()
+    start = ledger(spark, [("x", "January", "SUCCESS", 0)]).first().run_timestamp
+    want = [
+        (n, start + _dt.timedelta(minutes=o), None if c is None else start + _dt.timedelta(minutes=c))
+        for n, o, c in gaps_by_hand(runs)
+    ]
+    assert [(r.month, r.gap_opened_at, r.gap_closed_at) for r in got] == want
+    assert [r.month_name for r in got] == [MONTH_NAMES[n - 1] for n, _, _ in want]
+
+
+def test_ledger_gaps_random_ledgers(spark):
+    rng = random.Random(7)
+    labels = MONTH_NAMES + ["full year", "Month-13"]
+    runs = [
+        (rng.choice(["incremental", "full_refresh"]), rng.choice(labels), rng.choice(["SUCCESS", "SKIPPED", "FAILED"]), rng.randrange(60))
+        for _ in range(40)
+    ]
+    df = ledger(spark, runs)
+    start = ledger(spark, [("x", "January", "SUCCESS", 0)]).first().run_timestamp
+    got = [(r.month, r.gap_opened_at, r.gap_closed_at) for r in L.ledger_gaps(df).collect()]
+    want = [
+        (n, start + _dt.timedelta(minutes=o), None if c is None else start + _dt.timedelta(minutes=c))
+        for n, o, c in gaps_by_hand(runs)
+    ]
+    assert got == want
