@@ -20,9 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import day_name, duration_minutes
+from fareline.functions.labels import period_label_columns
 from fareline.operators import cleaning, ledger, profiling, reconcile, summaries
 from fareline.plans import refresh
-from fareline.schemas import PICKUP
+from fareline.schemas import DROPOFF, MONEY_COLUMNS, PICKUP
 from fareline.sources import deliveries as src
 from fareline.tables.store import TripStore, scratch_root
 
@@ -123,6 +125,12 @@ def silver_month_slice(
     return store.read("silver").where(F.col("pickup_month") == F.lit(month))
 
 
+def silver_ordered(spark: SparkSession, tables_dir: str, year: int = YEAR, store_root: str | None = None) -> DataFrame:
+    """Stored silver read back in ascending pickup order (a range-partitioned
+    sort; each stored file is already sorted by pickup within its month)."""
+    return silver_trips(spark, tables_dir, year, store_root).orderBy("pickup_datetime")
+
+
 def silver_snake_case(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
     return cleaning.silver_snake_case(raw_from_deliveries(spark, tables_dir, year), year)
 
@@ -134,6 +142,85 @@ def rejected_trips(spark: SparkSession, tables_dir: str, year: int = YEAR, store
     return store.read("rejected")
 
 
+# -- silver column steps ---------------------------------------------------
+#
+# Each step of the silver projection on its own, applied to every raw row of
+# the year (before the validity filter, so NULL and out-of-range values show
+# how each step treats them). ``delivered_`` columns hold the value as staged.
+
+def _raw_steps(spark: SparkSession, tables_dir: str, *cols) -> DataFrame:
+    return raw_from_deliveries(spark, tables_dir).select(*cols)
+
+
+def rename_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw_steps(
+        spark, tables_dir, "VendorID", F.col(PICKUP).alias("pickup_datetime"),
+        F.col(DROPOFF).alias("dropoff_datetime"), "PULocationID", "DOLocationID",
+    )
+
+
+def trip_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole elapsed minutes, truncated toward zero (negative when dropoff precedes pickup)."""
+    return _raw_steps(spark, tables_dir, PICKUP, DROPOFF, duration_minutes(PICKUP, DROPOFF).alias("trip_duration_minutes"))
+
+
+def clamp_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = F.col("passenger_count")
+    return _raw_steps(spark, tables_dir, c.alias("delivered_passenger_count"), cleaning.clamp_passengers(c).alias("passenger_count"))
+
+
+def floor_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = F.col("trip_distance")
+    return _raw_steps(spark, tables_dir, c.alias("delivered_trip_distance"), cleaning.floor_distance(c).alias("trip_distance"))
+
+
+def default_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _raw_steps(
+        spark, tables_dir,
+        F.col("RatecodeID").alias("delivered_RatecodeID"), F.coalesce("RatecodeID", F.lit(1)).cast("long").alias("RatecodeID"),
+        F.col("payment_type").alias("delivered_payment_type"),
+        F.coalesce("payment_type", F.lit(1)).cast("long").alias("payment_type"),
+    )
+
+
+def normalize_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = F.col("store_and_fwd_flag")
+    return _raw_steps(spark, tables_dir, c.alias("delivered_store_and_fwd_flag"), cleaning.normalize_flag(c).alias("store_and_fwd_flag"))
+
+
+def floor_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = []
+    for c in MONEY_COLUMNS:
+        cols += [F.col(c).alias(f"delivered_{c}"), cleaning.floor_amount(F.col(c)).alias(c)]
+    return _raw_steps(spark, tables_dir, *cols)
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pickup = F.col(PICKUP)
+    dow = F.dayofweek(pickup)
+    return _raw_steps(
+        spark, tables_dir, pickup.alias("pickup_datetime"),
+        F.year(pickup).cast("long").alias("pickup_year"), F.month(pickup).cast("long").alias("pickup_month"),
+        F.dayofmonth(pickup).cast("long").alias("pickup_day"), F.hour(pickup).cast("long").alias("pickup_hour"),
+        dow.cast("long").alias("pickup_dayofweek"), day_name(dow).alias("pickup_day_name"),
+    )
+
+
+def trip_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    minutes = duration_minutes(PICKUP, DROPOFF)
+    return _raw_steps(
+        spark, tables_dir, "trip_distance", minutes.alias("trip_duration_minutes"),
+        cleaning.trip_speed(F.col("trip_distance"), minutes).alias("avg_speed_mph"),
+    )
+
+
+def period_labels(spark: SparkSession, tables_dir: str, year: int = YEAR) -> DataFrame:
+    """The ledger's ``month_loaded`` and ``date_range`` labels of every staged source month."""
+    months = staged(spark, tables_dir).select("source_month").distinct()
+    name, rng = period_label_columns(year, "source_month")
+    return months.select("source_month", name.alias("month_loaded"), rng.alias("date_range"))
+
+
 # -- summaries -----------------------------------------------------------
 
 def monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,6 +254,12 @@ def zone_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.zone_daily_revenue(silver_from_deliveries(spark, tables_dir))
 
 
+def gold_ordered(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The gold layer in its published order: kind, reference date, then
+    dimension value as text (so hours run 0, 1, 10, 11, ...)."""
+    return gold_summary(spark, tables_dir, store_root).orderBy(*summaries.GOLD_ORDER)
+
+
 def daily_payment_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     snake = cleaning.silver_snake_case(raw_from_deliveries(spark, tables_dir))
     return summaries.daily_payment_metrics(snake)
@@ -294,6 +387,34 @@ def next_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.next_month(run_ledger(spark, tables_dir))
 
 
+def record_run(
+    spark: SparkSession,
+    tables_dir: str,
+    pipeline_name: str = ledger.INCREMENTAL,
+    status: str = ledger.SUCCESS,
+    rows_loaded: int | None = None,
+    month: int | None = None,
+    year: int = YEAR,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Copy the ledger into the store, append one run and return the ledger.
+
+    Without arguments it records a successful monthly run of the month the
+    ledger says is next (the whole year when none is left), with that
+    month's staged rows as the rows loaded."""
+    store = store_for(spark, store_root)
+    runs = run_ledger(spark, tables_dir)
+    store.write("ledger", runs, "replace")
+    if month is None:
+        month = runs.transform(ledger.next_month).first()["next_month"]
+    if rows_loaded is None:
+        rows = staged(spark, tables_dir)
+        rows = rows if month is None else rows.where(F.col("source_month") == month)
+        rows_loaded = rows.count()
+    store.write("ledger", ledger.ledger_row(spark, pipeline_name, status, rows_loaded, year, month), "append")
+    return store.read("ledger")
+
+
 def ledger_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.ledger_gaps(run_ledger(spark, tables_dir))
 
@@ -795,3 +916,72 @@ SELECT month, monthname(make_date(2024, CAST(month AS INTEGER), 1)) AS month_nam
        loaded_at AS gap_closed_at
 FROM gaps WHERE opened IS NOT NULL AND (loaded_at IS NULL OR opened < loaded_at)
 """
+
+# The silver column steps over every raw row of 2024.
+_RAW_2024 = "WITH" + _STAGED_DELIVERIES_CTE + "\n"
+_MINUTES = "date_sub('minute', tpep_pickup_datetime, tpep_dropoff_datetime)"
+
+RENAME_TIMES_SQL = _RAW_2024 + """
+SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, PULocationID, DOLocationID
+FROM raw
+"""
+
+TRIP_DURATION_SQL = _RAW_2024 + f"SELECT tpep_pickup_datetime, tpep_dropoff_datetime, {_MINUTES} AS trip_duration_minutes FROM raw"
+
+CLAMP_PASSENGERS_SQL = _RAW_2024 + """
+SELECT passenger_count AS delivered_passenger_count,
+       CAST(CASE WHEN passenger_count IS NULL OR passenger_count <= 0 THEN 1 WHEN passenger_count > 6 THEN 6
+            ELSE passenger_count END AS BIGINT) AS passenger_count
+FROM raw
+"""
+
+FLOOR_DISTANCE_SQL = _RAW_2024 + """
+SELECT trip_distance AS delivered_trip_distance, CASE WHEN trip_distance > 0 THEN trip_distance ELSE 0.0 END AS trip_distance
+FROM raw
+"""
+
+DEFAULT_CODES_SQL = _RAW_2024 + """
+SELECT RatecodeID AS delivered_RatecodeID, coalesce(RatecodeID, 1) AS RatecodeID,
+       payment_type AS delivered_payment_type, coalesce(payment_type, 1) AS payment_type
+FROM raw
+"""
+
+NORMALIZE_FLAG_SQL = _RAW_2024 + """
+SELECT store_and_fwd_flag AS delivered_store_and_fwd_flag, upper(coalesce(store_and_fwd_flag, 'N')) AS store_and_fwd_flag
+FROM raw
+"""
+
+FLOOR_AMOUNTS_SQL = _RAW_2024 + "SELECT " + ", ".join(
+    f"{c} AS delivered_{c}, CASE WHEN {c} < 0 THEN 0.0 ELSE coalesce({c}, 0.0) END AS {c}" for c in MONEY_COLUMNS
+) + " FROM raw"
+
+CALENDAR_FEATURES_SQL = _RAW_2024 + """
+SELECT tpep_pickup_datetime AS pickup_datetime, CAST(year(tpep_pickup_datetime) AS BIGINT) AS pickup_year,
+       CAST(month(tpep_pickup_datetime) AS BIGINT) AS pickup_month, CAST(day(tpep_pickup_datetime) AS BIGINT) AS pickup_day,
+       CAST(hour(tpep_pickup_datetime) AS BIGINT) AS pickup_hour,
+       CAST(dayofweek(tpep_pickup_datetime) + 1 AS BIGINT) AS pickup_dayofweek, dayname(tpep_pickup_datetime) AS pickup_day_name
+FROM raw
+"""
+
+TRIP_SPEED_SQL = _RAW_2024 + f"""
+SELECT trip_distance, {_MINUTES} AS trip_duration_minutes,
+       CASE WHEN trip_distance > 0 AND {_MINUTES} > 0 THEN trip_distance / {_MINUTES} * 60.0 ELSE 0.0 END AS avg_speed_mph
+FROM raw
+"""
+
+# Labels of each staged source month; months outside 1 to 12 keep a 31-day range.
+PERIOD_LABELS_SQL = """
+SELECT source_month,
+       CASE WHEN source_month IS NULL THEN 'full year'
+            WHEN source_month BETWEEN 1 AND 12 THEN monthname(make_date(2024, CAST(source_month AS INTEGER), 1))
+            ELSE 'Month-' || CAST(source_month AS VARCHAR) END AS month_loaded,
+       CASE WHEN source_month IS NULL THEN '2024-01-01 - 2024-12-31'
+            ELSE '2024-' || lpad(CAST(source_month AS VARCHAR), 2, '0') || '-01 to 2024-' || lpad(CAST(source_month AS VARCHAR), 2, '0')
+                 || '-' || CAST(CASE WHEN source_month BETWEEN 1 AND 12
+                                     THEN day(last_day(make_date(2024, CAST(source_month AS INTEGER), 1))) ELSE 31 END AS VARCHAR)
+       END AS date_range
+FROM (SELECT DISTINCT source_month FROM staged_trips)
+"""
+
+SILVER_ORDERED_SQL = SILVER_TRIPS_SQL + " ORDER BY pickup_datetime"
+GOLD_ORDERED_SQL = GOLD_SUMMARY_SQL + " ORDER BY aggregation_type, reference_date, dimension_value"

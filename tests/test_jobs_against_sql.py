@@ -5,8 +5,10 @@ rows and repeated keys."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareline import jobs
+from fareline.functions.columns import MONTH_NAMES
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -57,6 +59,18 @@ CASES = {
     "zone_daily_revenue": (jobs.zone_daily_revenue, jobs.ZONE_DAILY_REVENUE_SQL),
     "ledger_gaps": (jobs.ledger_gaps, jobs.LEDGER_GAPS_SQL),
     "silver_month_slice": (jobs.silver_month_slice, jobs.SILVER_MONTH_SLICE_SQL),
+    "rename_times": (jobs.rename_times, jobs.RENAME_TIMES_SQL),
+    "trip_duration": (jobs.trip_duration, jobs.TRIP_DURATION_SQL),
+    "clamp_passengers": (jobs.clamp_passengers, jobs.CLAMP_PASSENGERS_SQL),
+    "floor_distance": (jobs.floor_distance, jobs.FLOOR_DISTANCE_SQL),
+    "default_codes": (jobs.default_codes, jobs.DEFAULT_CODES_SQL),
+    "normalize_flag": (jobs.normalize_flag, jobs.NORMALIZE_FLAG_SQL),
+    "floor_amounts": (jobs.floor_amounts, jobs.FLOOR_AMOUNTS_SQL),
+    "calendar_features": (jobs.calendar_features, jobs.CALENDAR_FEATURES_SQL),
+    "trip_speed": (jobs.trip_speed, jobs.TRIP_SPEED_SQL),
+    "period_labels": (jobs.period_labels, jobs.PERIOD_LABELS_SQL),
+    "silver_ordered": (jobs.silver_ordered, jobs.SILVER_ORDERED_SQL),
+    "gold_ordered": (jobs.gold_ordered, jobs.GOLD_ORDERED_SQL),
 }
 
 
@@ -76,3 +90,34 @@ def test_silver_month_slice_reads_one_partition(spark, sf0001, tmp_path):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_month" in plan and "= 3)" in plan
     assert one.count() == whole.where("pickup_month = 3").count() > 0
+
+
+def test_ordered_reads_keep_their_order(spark, odd, tmp_path):
+    silver = [r.pickup_datetime for r in jobs.silver_ordered(spark, odd, store_root=str(tmp_path / "a")).collect()]
+    assert silver == sorted(silver) and silver
+    gold = jobs.gold_ordered(spark, odd, store_root=str(tmp_path / "b")).toPandas()
+    want = duck(odd).execute(jobs.GOLD_ORDERED_SQL).df()
+    cols = ["aggregation_type", "dimension_value"]
+    assert gold[cols].values.tolist() == want[cols].values.tolist()
+    hours = gold.loc[gold.aggregation_type == "hourly", "dimension_value"].tolist()
+    assert hours[:3] == ["0", "1", "10"]
+
+
+def test_record_run_appends_one_labelled_row(spark, sf001, tmp_path):
+    before = jobs.run_ledger(spark, sf001).count()
+    after = jobs.record_run(spark, sf001, month=3, rows_loaded=7, store_root=str(tmp_path / "s"))
+    assert after.count() == before + 1
+    row = after.orderBy(F.desc("run_timestamp")).first()
+    assert (row.pipeline_name, row.month_loaded, row.date_range, row.status, row.rows_loaded, row.error_message) == (
+        "incremental", "March", "2024-03-01 to 2024-03-31", "SUCCESS", 7, ""
+    )
+
+
+def test_record_run_defaults_follow_the_ledger(spark, sf001, tmp_path):
+    nxt = jobs.next_month(spark, sf001).first().next_month
+    after = jobs.record_run(spark, sf001, store_root=str(tmp_path / "s"))
+    row = after.orderBy(F.desc("run_timestamp")).first()
+    staged = jobs.staged(spark, sf001)
+    want_rows = staged.count() if nxt is None else staged.where(F.col("source_month") == nxt).count()
+    assert row.rows_loaded == want_rows
+    assert row.month_loaded == ("full year" if nxt is None else MONTH_NAMES[nxt - 1])
