@@ -453,6 +453,17 @@ def bootstrap_tables(spark: SparkSession, tables_dir: str, year: int = YEAR, sto
     return refresh.bootstrap_tables(store, year)
 
 
+def replace_table(spark: SparkSession, tables_dir: str, year: int = YEAR, store_root: str | None = None) -> DataFrame:
+    """Replace raw, silver and gold from the staged rows twice over; report each write."""
+    store = store_for(spark, store_root, staging=f"{tables_dir.rstrip('/')}/staged_trips.parquet")
+    return refresh.replace_layers(store, year)
+
+
+def layer_tables(spark: SparkSession, tables_dir: str, year: int = YEAR, store_root: str | None = None) -> DataFrame:
+    """Create, fill, rebuild, empty and drop tables of a new store from the staged rows."""
+    return refresh.table_lifecycle(store_for(spark, store_root), staged(spark, tables_dir), year)
+
+
 def query_layers(spark: SparkSession, tables_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
     """Run SQL over the input tables, registered as temporary views by name.
 
@@ -985,3 +996,33 @@ FROM (SELECT DISTINCT source_month FROM staged_trips)
 
 SILVER_ORDERED_SQL = SILVER_TRIPS_SQL + " ORDER BY pickup_datetime"
 GOLD_ORDERED_SQL = GOLD_SUMMARY_SQL + " ORDER BY aggregation_type, reference_date, dimension_value"
+
+# Raw, silver and gold rebuilt from staging rather than from the deliveries.
+_STAGED_RAW_CTE = "\nraw AS (" + RAW_YEAR_SQL + ")"
+_SILVER_FROM_STAGING = _SILVER_CTE.replace(_STAGED_DELIVERIES_CTE, _STAGED_RAW_CTE)
+_GOLD_FROM_STAGING = GOLD_SUMMARY_SQL.replace(_STAGED_DELIVERIES_CTE, _STAGED_RAW_CTE)
+
+REPLACE_TABLE_SQL = f"""
+WITH counts AS (
+  SELECT 1 AS ord, 'raw' AS table_name, (SELECT count(*) FROM ({RAW_YEAR_SQL})) AS n
+  UNION ALL SELECT 2, 'silver', (SELECT count(*) FROM ({_SILVER_FROM_STAGING} SELECT * FROM silver))
+  UNION ALL SELECT 3, 'gold', (SELECT count(*) FROM ({_GOLD_FROM_STAGING}))
+)
+SELECT CAST(p.pass AS BIGINT) AS pass, table_name, CAST(n AS BIGINT) AS rows_written, CAST(n AS BIGINT) AS table_rows
+FROM counts CROSS JOIN (VALUES (1), (2)) AS p(pass)
+"""
+
+# The step log of creating, filling, rebuilding, emptying and dropping tables.
+LAYER_TABLES_SQL = f"""
+WITH s AS (SELECT count(*) AS n FROM staged_trips), r AS (SELECT count(*) AS n FROM ({RAW_YEAR_SQL}))
+SELECT CAST(step AS BIGINT) AS step, action, table_name, changed, table_exists, CAST(row_count AS BIGINT) AS row_count FROM (
+  SELECT 1 AS step, 'create' AS action, 'ledger' AS table_name, true AS changed, true AS table_exists, 0 AS row_count
+  UNION ALL SELECT 2, 'create', 'staging', true, true, 0
+  UNION ALL SELECT 3, 'create', 'staging', false, true, 0
+  UNION ALL SELECT 4, 'append', 'staging', s.n > 0, true, s.n FROM s
+  UNION ALL SELECT 5, 'replace', 'raw', r.n > 0, true, r.n FROM r
+  UNION ALL SELECT 6, 'truncate', 'raw', true, true, 0
+  UNION ALL SELECT 7, 'drop', 'raw', true, false, 0
+  UNION ALL SELECT 8, 'drop', 'raw', false, false, 0
+)
+"""

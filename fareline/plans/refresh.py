@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from fareline.functions.columns import in_period
 from fareline.operators.cleaning import period_slice, raw_year, rejected_trips, silver_trips
@@ -107,3 +107,64 @@ def layer_counts(store: TripStore) -> dict[str, int]:
     return {name: store.count(name) for name in ("staging", "raw", "silver", "rejected", "gold")}
 
 
+
+
+REPLACE_SCHEMA = StructType(
+    [
+        StructField("pass", LongType()),
+        StructField("table_name", StringType()),
+        StructField("rows_written", LongType()),
+        StructField("table_rows", LongType()),
+    ]
+)
+
+
+def replace_layers(store: TripStore, year: int, passes: int = 2) -> DataFrame:
+    """Replace raw, silver and gold in turn, each from the layer before it.
+
+    Every pass writes the same rows again and leaves each table holding only
+    them, which the reported counts show: what was written and what the
+    table holds after the write."""
+    rows = []
+    for n in range(1, passes + 1):
+        for name, rebuild in (
+            ("raw", lambda: rebuild_raw(store, year)),
+            ("silver", lambda: rebuild_silver(store, year)),
+            ("gold", lambda: rebuild_gold(store)),
+        ):
+            written = rebuild()
+            rows.append((n, name, written, store.count(name)))
+    return store.spark.createDataFrame(rows, REPLACE_SCHEMA)
+
+
+TABLE_STEPS_SCHEMA = StructType(
+    [
+        StructField("step", LongType()),
+        StructField("action", StringType()),
+        StructField("table_name", StringType()),
+        StructField("changed", BooleanType()),
+        StructField("table_exists", BooleanType()),
+        StructField("row_count", LongType()),
+    ]
+)
+
+
+def table_lifecycle(store: TripStore, staging: DataFrame, year: int) -> DataFrame:
+    """Create, fill, rebuild, empty and drop layer tables in a store, step by step.
+
+    ``changed`` tells whether the step did anything: creating an existing
+    table or dropping a missing one does not."""
+    steps = []
+
+    def log(action: str, name: str, changed: bool) -> None:
+        steps.append((len(steps) + 1, action, name, changed, store.exists(name), store.count(name)))
+
+    log("create", "ledger", store.create_if_missing("ledger"))
+    log("create", "staging", store.create_if_missing("staging"))
+    log("create", "staging", store.create_if_missing("staging"))
+    log("append", "staging", store.write("staging", staging, "append") > 0)
+    log("replace", "raw", rebuild_raw(store, year) > 0)
+    log("truncate", "raw", (store.truncate("raw"), True)[1])
+    log("drop", "raw", store.drop("raw"))
+    log("drop", "raw", store.drop("raw"))
+    return store.spark.createDataFrame(steps, TABLE_STEPS_SCHEMA)

@@ -79,6 +79,7 @@ class TripStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = dict(paths or {})
+        self._written: set[str] = set()
 
     # -- locations -------------------------------------------------------
     def path(self, name: str) -> str:
@@ -142,6 +143,7 @@ class TripStore:
         obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
         data = self._prepare(name, df).observe(obs, F.count(F.lit(1)).alias("rows"))
         self._writer(name, data, "append" if mode == "append" else "overwrite").parquet(self.path(name))
+        self._written.add(name)
         return int(obs.get["rows"])
 
     def replace_partitions(self, name: str, df: DataFrame) -> int:
@@ -155,6 +157,7 @@ class TripStore:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(name))
         )
+        self._written.add(name)
         return int(obs.get["rows"])
 
     def create_if_missing(self, name: str) -> bool:
@@ -163,3 +166,21 @@ class TripStore:
             return False
         self.write(name, self.spark.createDataFrame([], LAYERS[name].schema), "replace")
         return True
+
+    def truncate(self, name: str) -> None:
+        """Keep the table with its schema but remove every row."""
+        self.write(name, self.spark.createDataFrame([], LAYERS[name].schema), "replace")
+
+    def drop(self, name: str) -> bool:
+        """Remove a table this store wrote itself; False when it does not exist.
+
+        Tables found at a given path, or written by someone else, are never
+        removed: their owner drops them."""
+        if not self.exists(name):
+            return False
+        if name not in self._written:
+            raise PermissionError(f"{name} was not written by this store; it is left in place")
+        fs, p = self._fs_path(name)
+        fs.delete(p, True)
+        self._written.discard(name)
+        return True

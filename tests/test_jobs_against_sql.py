@@ -71,6 +71,8 @@ CASES = {
     "period_labels": (jobs.period_labels, jobs.PERIOD_LABELS_SQL),
     "silver_ordered": (jobs.silver_ordered, jobs.SILVER_ORDERED_SQL),
     "gold_ordered": (jobs.gold_ordered, jobs.GOLD_ORDERED_SQL),
+    "replace_table": (jobs.replace_table, jobs.REPLACE_TABLE_SQL),
+    "layer_tables": (jobs.layer_tables, jobs.LAYER_TABLES_SQL),
 }
 
 
@@ -121,3 +123,16 @@ def test_record_run_defaults_follow_the_ledger(spark, sf001, tmp_path):
     want_rows = staged.count() if nxt is None else staged.where(F.col("source_month") == nxt).count()
     assert row.rows_loaded == want_rows
     assert row.month_loaded == ("full year" if nxt is None else MONTH_NAMES[nxt - 1])
+
+
+def test_drop_leaves_tables_it_did_not_write(spark, sf0001, tmp_path):
+    from fareline.tables.store import TripStore
+
+    root = str(tmp_path / "store")
+    writer = TripStore(spark, root)
+    writer.write("raw", jobs.raw_from_deliveries(spark, sf0001), "replace")
+    other = TripStore(spark, root)
+    with pytest.raises(PermissionError):
+        other.drop("raw")
+    assert other.exists("raw") and other.count("raw") > 0
+    assert writer.drop("raw") and not other.exists("raw")
