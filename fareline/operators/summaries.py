@@ -213,14 +213,19 @@ def zone_daily_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
-def _kind_cols(kind: str, monthly: dict, daily: dict, hourly: dict, zones: dict) -> list[Column]:
-    out = [kind.alias("aggregation_type")]
+def _kind_cols(kinds: dict[str, Column], columns: dict[str, dict]) -> list[Column]:
+    """``aggregation_type`` and the 21 gold columns, each a flat CASE over the
+    kinds of row (``kinds`` maps a kind to its test; exactly one holds per row)."""
+    label = None
+    for name, test in kinds.items():
+        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
+    out = [label.alias("aggregation_type")]
     for f in GOLD_SCHEMA.fields[1:]:
         c = None
-        for name, cols in (("monthly", monthly), ("daily", daily), ("hourly", hourly), ("top_locations", zones)):
-            if f.name in cols:
-                branch = cols[f.name].cast(f.dataType)
-                c = F.when(kind == name, branch) if c is None else c.when(kind == name, branch)
+        for name, test in kinds.items():
+            if f.name in columns[name]:
+                branch = columns[name][f.name].cast(f.dataType)
+                c = F.when(test, branch) if c is None else c.when(test, branch)
         out.append((c if c is not None else F.lit(None)).cast(f.dataType).alias(f.name))
     return out
 
@@ -256,13 +261,15 @@ def gold_summary(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZON
         F.grouping("pickup_month").alias("g_month"),
         F.grouping("trip_date").alias("g_date"),
         F.grouping("pickup_hour").alias("g_hour"),
+        F.grouping("zone").alias("g_zone"),
     )
-    kind = (
-        F.when(F.col("g_month") == 0, F.lit("monthly"))
-        .when(F.col("g_date") == 0, F.lit("daily"))
-        .when(F.col("g_hour") == 0, F.lit("hourly"))
-        .otherwise(F.lit("top_locations"))
-    )
+    # Each grouping set keeps exactly one of its columns, so one flag per row is 0.
+    kinds = {
+        "monthly": F.col("g_month") == 0,
+        "daily": F.col("g_date") == 0,
+        "hourly": F.col("g_hour") == 0,
+        "top_locations": F.col("g_zone") == 0,
+    }
     col = F.col
     total = _money("total_c")
     avg_total = _mean2("total_c", 100)
@@ -272,72 +279,68 @@ def gold_summary(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZON
     weekend = ddow.isin(1, 7)
     hour_label = F.concat(F.lit("Hour "), col("pickup_hour").cast("string"), F.lit(":00"))
     zone_text = col("zone").cast("string")
-    rows = g.select(
-        *_kind_cols(
-            kind,
-            monthly=dict(
-                dimension_value=col("pickup_month").cast("string"),
-                dimension_label=month_name("pickup_month"),
-                reference_date=F.make_date("pickup_year", "pickup_month", F.lit(1)),
-                total_trips=col("n"),
-                total_distance=_money("distance_c"),
-                avg_distance=avg_dist,
-                avg_duration_minutes=avg_minutes,
-                avg_speed_mph=F.round(col("speed") / col("n"), 2),
-                total_revenue=total,
-                avg_revenue_per_trip=avg_total,
-                total_passengers=col("passengers"),
-                avg_passengers_per_trip=_mean2("passengers"),
-                credit_card_trips=col("card"),
-                cash_trips=col("cash"),
-                credit_card_pct=r2_ratio(col("card") * F.lit(100), col("n")),
-                morning_rush_trips=col("morning"),
-                evening_rush_trips=col("evening"),
-                weekend_trips=col("weekend"),
-                weekday_trips=col("weekday"),
-            ),
-            daily=dict(
-                dimension_value=F.date_format("trip_date", "yyyy-MM-dd"),
-                dimension_label=day_name(ddow),
-                reference_date=col("trip_date"),
-                total_trips=col("n"),
-                avg_distance=avg_dist,
-                avg_duration_minutes=avg_minutes,
-                total_revenue=total,
-                # The daily revenue is exact to the cent, so the mean of the
-                # rounded revenue over the trips is the cent-exact mean.
-                avg_revenue_per_trip=avg_total,
-                weekend_trips=F.when(weekend, col("n")).otherwise(F.lit(0)),
-                weekday_trips=F.when(weekend, F.lit(0)).otherwise(col("n")),
-            ),
-            hourly=dict(
-                dimension_value=col("pickup_hour").cast("string"),
-                dimension_label=hour_label,
-                total_trips=col("n"),
-                avg_distance=avg_dist,
-                avg_duration_minutes=avg_minutes,
-                total_revenue=total,
-                avg_revenue_per_trip=avg_total,
-                hour_label=hour_label,
-            ),
-            zones=dict(
-                dimension_value=zone_text,
-                dimension_label=F.concat(F.lit("Location "), zone_text),
-                avg_distance=avg_dist,
-                total_revenue=total,
-                avg_revenue_per_trip=avg_total,
-                pickup_count=col("n"),
-            ),
+    per_kind = dict(
+        monthly=dict(
+            dimension_value=col("pickup_month").cast("string"),
+            dimension_label=month_name("pickup_month"),
+            reference_date=F.make_date("pickup_year", "pickup_month", F.lit(1)),
+            total_trips=col("n"),
+            total_distance=_money("distance_c"),
+            avg_distance=avg_dist,
+            avg_duration_minutes=avg_minutes,
+            avg_speed_mph=F.round(col("speed") / col("n"), 2),
+            total_revenue=total,
+            avg_revenue_per_trip=avg_total,
+            total_passengers=col("passengers"),
+            avg_passengers_per_trip=_mean2("passengers"),
+            credit_card_trips=col("card"),
+            cash_trips=col("cash"),
+            credit_card_pct=r2_ratio(col("card") * F.lit(100), col("n")),
+            morning_rush_trips=col("morning"),
+            evening_rush_trips=col("evening"),
+            weekend_trips=col("weekend"),
+            weekday_trips=col("weekday"),
+        ),
+        daily=dict(
+            dimension_value=F.date_format("trip_date", "yyyy-MM-dd"),
+            dimension_label=day_name(ddow),
+            reference_date=col("trip_date"),
+            total_trips=col("n"),
+            avg_distance=avg_dist,
+            avg_duration_minutes=avg_minutes,
+            total_revenue=total,
+            # The daily revenue is exact to the cent, so the mean of the
+            # rounded revenue over the trips is the cent-exact mean.
+            avg_revenue_per_trip=avg_total,
+            weekend_trips=F.when(weekend, col("n")).otherwise(F.lit(0)),
+            weekday_trips=F.when(weekend, F.lit(0)).otherwise(col("n")),
+        ),
+        hourly=dict(
+            dimension_value=col("pickup_hour").cast("string"),
+            dimension_label=hour_label,
+            total_trips=col("n"),
+            avg_distance=avg_dist,
+            avg_duration_minutes=avg_minutes,
+            total_revenue=total,
+            avg_revenue_per_trip=avg_total,
+            hour_label=hour_label,
+        ),
+        top_locations=dict(
+            dimension_value=zone_text,
+            dimension_label=F.concat(F.lit("Location "), zone_text),
+            avg_distance=avg_dist,
+            total_revenue=total,
+            avg_revenue_per_trip=avg_total,
+            pickup_count=col("n"),
         ),
-        col("n").alias("_n"),
-        col("zone").alias("_zone"),
-    )
-    zone_rows = F.col("aggregation_type") == "top_locations"
-    rank = F.row_number().over(
-        Window.partitionBy("aggregation_type").orderBy(F.desc("_n"), F.asc_nulls_last("_zone"))
     )
+    rows = g.select(*_kind_cols(kinds, per_kind), col("n").alias("_n"), col("zone").alias("_zone"), col("g_zone"))
+    # Only zone rows are cut: to busy zones, then to the k busiest. The window
+    # sees the zone rows (at most the zone list) and the few calendar rows.
+    zone_rows = F.col("g_zone") == 0
+    rank = F.row_number().over(Window.partitionBy("g_zone").orderBy(F.desc("_n"), F.asc_nulls_last("_zone")))
     kept = rows.where(~zone_rows | (F.col("_n") > min_trips))
-    return kept.withColumn("_rank", rank).where(~zone_rows | (F.col("_rank") <= k)).drop("_n", "_zone", "_rank")
+    return kept.withColumn("_rank", rank).where(~zone_rows | (F.col("_rank") <= k)).drop("_n", "_zone", "g_zone", "_rank")
 
 
 GOLD_ORDER = ["aggregation_type", "reference_date", "dimension_value"]

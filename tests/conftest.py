@@ -27,6 +27,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("fareline-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{work}/warehouse")
