@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.exact_dedup import mark_copies
 from fareline.llm.line_dedup import drop_frequent_lines
+from fareline.llm.near_dedup import near_duplicates
 from fareline.llm.packing import pack, token_pieces
 from fareline.llm.sharding import shard_documents
 from fareline.llm.tables import read, stored, text_or_empty
@@ -57,3 +58,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts of every document and the row that stays."""
     return mark_copies(read(spark, folder, "documents")).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and the row that stays."""
+    return near_duplicates(read(spark, folder, "documents"))
