@@ -6,16 +6,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.benchmark_leaks import benchmark_leaks
 from fareline.llm.exact_dedup import mark_copies
+from fareline.llm.language import identify, learn_languages
 from fareline.llm.line_dedup import drop_frequent_lines
 from fareline.llm.near_dedup import near_duplicates
 from fareline.llm.packing import pack, token_pieces
 from fareline.llm.sharding import shard_documents
 from fareline.llm.tables import read, stored, text_or_empty
 from fareline.llm.token_counts import length_histogram, token_lengths
+from fareline.llm.toxicity import learn_toxicity, score_toxicity
 
 SHARDS = 8
 
@@ -63,3 +66,30 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the row that stays."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def _fold(docs: DataFrame, folds: int) -> Column:
+    """The fold of each document, from its id alone."""
+    return F.pmod(F.crc32(F.coalesce(docs["doc_id"].cast("string"), F.lit("")).cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document. Fold 2 of 4 is held out from training."""
+    docs = read(spark, folder, "documents")
+    held_out = _fold(docs, 4) == 2
+    network = learn_languages(docs.filter(~held_out))
+    return identify(docs.select("doc_id", "text", held_out.alias("held_out")), network).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document. Fold 0 of 5 is held out from training."""
+    docs = read(spark, folder, "documents")
+    held_out = _fold(docs, 5) == 0
+    model = learn_toxicity(docs.filter(~held_out), read(spark, folder, "labels"))
+    scored = score_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    return benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

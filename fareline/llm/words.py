@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _GENERATOR = np.random.default_rng(20240501)
 _CODES = _GENERATOR.integers(1, 2**63, 256, dtype=np.uint64)
@@ -47,8 +47,8 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of the texts with their first row number, each of a
-    few megabytes at most unless one text alone is longer; null becomes empty."""
+    """Consecutive slices of the texts with their first row number, each of half a
+    megabyte at most unless one text alone is longer; null becomes empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
         if isinstance(texts, pa.ChunkedArray):
@@ -63,7 +63,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Arr
         start = stop
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' UTF-8 bytes in one array, and each text's bounds in it."""
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
@@ -75,7 +75,7 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of non-null texts in order, and where each text's
     words begin among them (one bound more than texts)."""
-    raw, bounds = _bytes_of(texts)
+    raw, bounds = text_bytes(texts)
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     inside = ~_SPACE[raw]
