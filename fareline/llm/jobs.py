@@ -65,7 +65,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and the row that stays."""
-    return near_duplicates(read(spark, folder, "documents"))
+    return near_duplicates(read(spark, folder, "documents")).drop("text_key")
 
 
 def _fold(docs: DataFrame, folds: int) -> Column:

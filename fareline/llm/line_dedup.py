@@ -117,13 +117,14 @@ def _frequent_lines(min_documents: int):
     return stream
 
 
-def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS, keep_first: bool = False) -> DataFrame:
     """For each document that loses lines, ``keep``: a compressed bitmap with a
     bit per line, set where the line stays; lines after its end stay.
 
     A line goes when its key has at least ``min_characters`` code points and
-    occurs in at least ``min_documents`` documents; all its occurrences go. Rows
-    that agree in ``doc_id`` and text are one document.
+    occurs in at least ``min_documents`` documents. All its occurrences go; with
+    ``keep_first``, those in the first document, by ``doc_id``, stay. Rows that
+    agree in ``doc_id`` and text are one document.
     """
     lines = stored(line_hashes(docs, min_characters), "line-hashes")
     order = ["high", "low", *DOCUMENT, "position"]
@@ -135,9 +136,12 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_charac
         F.max(F.col("state") == "frequent").alias("known"), F.countDistinct(F.struct(*DOCUMENT)).alias("documents")
     )
     settled = across.filter(F.col("known") | (F.col("documents") >= min_documents)).select("high", "low")
-    dropped = found.filter("state = 'drop'").select(*DOCUMENT, "position").union(
-        found.filter("state = 'open'").join(settled, ["high", "low"]).select(*DOCUMENT, "position")
-    )
+    columns = ["high", "low", *DOCUMENT, "position"]
+    dropped = found.filter("state = 'drop'").select(columns).union(found.filter("state = 'open'").join(settled, ["high", "low"]).select(columns))
+    if keep_first:
+        document = F.struct(F.col("doc_id").isNull().alias("unknown"), *DOCUMENT)
+        firsts = dropped.groupBy("high", "low").agg(F.min(document).alias("first"))
+        dropped = dropped.join(firsts, ["high", "low"]).filter(document != F.col("first"))
 
     @F.pandas_udf("binary")
     def bitmap(positions: pd.Series) -> pd.Series:
@@ -151,32 +155,32 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_charac
     return dropped.groupBy(*DOCUMENT).agg(F.collect_set("position").alias("positions")).select(*DOCUMENT, bitmap("positions").alias("keep"))
 
 
-def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_characters: int = MIN_CHARACTERS, keep_first: bool = False) -> DataFrame:
     """The documents without the lines that ``keep_bitmaps`` drops; the lines
     that stay are joined by line breaks.
 
-    Returns ``doc_id``, ``text`` (empty where nothing stays), ``n_lines`` before
-    dropping and ``n_dropped``, one row per row of ``docs``. Null and empty texts
-    are one empty line, which always stays.
+    ``text`` changes (empty where nothing stays), ``n_lines`` before dropping and
+    ``n_dropped`` are added, replacing columns of these names; all other columns
+    and all rows stay. Null and empty texts are one empty line, which stays.
     """
-    text = _keyed(docs)
-    bitmaps = keep_bitmaps(docs, min_documents, min_characters).select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "keep")
-    joined = text.join(bitmaps, (text["text_key"] == F.col("_text_key")) & text["doc_id"].eqNullSafe(F.col("_doc_id")), "left")
-    lines = "text string, n_lines long, n_dropped long"
+    bitmaps = keep_bitmaps(docs, min_documents, min_characters, keep_first).select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), F.col("keep").alias("_keep")
+    )
+    texts = docs.drop("n_lines", "n_dropped").withColumn("text", text_or_empty(docs))
+    same = (F.xxhash64(texts["text"]) == F.col("_text_key")) & texts["doc_id"].cast("long").eqNullSafe(F.col("_doc_id"))
 
-    @F.pandas_udf(lines)
+    @F.pandas_udf("text string, n_lines long, n_dropped long")
     def kept(texts: pd.Series, keeps: pd.Series) -> pd.DataFrame:
         rows = []
         for text, keep in zip(texts, keeps, strict=True):
             if keep is None:
                 rows.append((text, text.count("\n") + 1, 0))
                 continue
-            all_lines = text.split("\n")
-            bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8))[: len(all_lines)]
-            stays = np.ones(len(all_lines), bool)
-            stays[: len(bits)] = bits
-            left = [all_lines[k] for k in np.flatnonzero(stays)]
-            rows.append(("\n".join(left), len(all_lines), len(all_lines) - len(left)))
+            lines = text.split("\n")
+            bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8))
+            left = [line for k, line in enumerate(lines) if k >= len(bits) or bits[k]]
+            rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    return joined.select("doc_id", kept("text", "keep").alias("kept")).select("doc_id", "kept.*")
+    left = texts.join(bitmaps, same, "left").withColumn("_kept", kept("text", "_keep"))
+    return left.select(*[F.col("_kept.text") if c == "text" else F.col(c) for c in texts.columns], "_kept.n_lines", "_kept.n_dropped")

@@ -215,7 +215,8 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
     """One row per document with its near-duplicate group.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id``, the smallest ``doc_id``
-    of the group, and ``kept``, true on that document's row alone. Documents are
+    of the group, ``kept``, true on that document's row alone, and ``text_key``,
+    a 64-bit hash of the text that tells rows of one id apart. Documents are
     linked when their shingle sets overlap by at least ``similar_percent`` of
     their union, and groups hold what is linked over any distance. Null, empty
     and wordless texts are linked with nothing; a text of fewer than five words
@@ -242,4 +243,5 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
         (alone | (F.col("_row") == F.col("head._row"))).alias("kept"),
+        "text_key",
     )
