@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.positions import with_positions
 from fareline.llm.tables import stored, text_or_empty
-from fareline.llm.tokens import encoder
+from fareline.llm.tokens import TOGETHER_BYTES, encoder
 from fareline.llm.words import text_slices
 
 END_OF_DOCUMENT = 1
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
         words = encoder(tokenizer)
         for batch in batches:
             doc_ids = batch.column("doc_id")
-            for first, texts in text_slices(batch.column("text")):
+            for first, texts in text_slices(batch.column("text"), TOGETHER_BYTES):
                 rows: list[tuple[int, int, int, int, bytes]] = []
                 for k, ids in enumerate(words.encode(texts.to_pylist())):
                     ids += end

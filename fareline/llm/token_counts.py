@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored, text_or_empty
-from fareline.llm.tokens import encoder
+from fareline.llm.tokens import TOGETHER_BYTES, encoder
 from fareline.llm.words import text_slices
 
 LENGTHS_PER_PART = 4096
@@ -23,7 +23,7 @@ def token_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         for batch in batches:
-            lengths = [len(ids) // 4 for _, texts in text_slices(batch.column("text")) for ids in words.encode(texts.to_pylist())]
+            lengths = [len(ids) // 4 for _, texts in text_slices(batch.column("text"), TOGETHER_BYTES) for ids in words.encode(texts.to_pylist())]
             yield pa.record_batch([pa.array(lengths, pa.int64())], names=["length"])
 
     return docs.select(text_or_empty(docs).alias("text")).mapInArrow(counted, "length long")

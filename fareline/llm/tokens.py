@@ -8,12 +8,15 @@ such as BPE over words that drops white space; `splits_at_spaces` tells.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
+#: Texts encoded together, which share the work for new words.
+TOGETHER_BYTES = 3 << 20
+CLOSING = ".,;:!?"
 
 
 class WordEncoder:
@@ -29,16 +32,28 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words).difference(known))
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encodings, strict=True))
-        ids = [b"".join([known[w] for w in of_text]) for of_text in words]
+        known, words, ends = self._known, [], []
+        for text in texts:
+            words += text.replace("\n", " ").split(" ")
+            ends.append(len(words))
+        ids = list(map(known.get, words))
+        new = {word for word, found in zip(words, ids, strict=True) if found is None}
+        closed = {word: word.rstrip(CLOSING) for word in new if word[-1:] in CLOSING}
+        # a closing mark after a letter is a token of its own
+        closed = {word: bare for word, bare in closed.items() if bare and bare[-1].lower().isalpha()}
+        alone = new.difference(closed).union(closed.values(), (word[len(bare) :] for word, bare in closed.items())).difference(known)
+        self._encode_words(list(alone))
+        known.update((word, known[bare] + known[word[len(bare) :]]) for word, bare in closed.items())
+        if new:
+            ids = [known[word] if found is None else found for word, found in zip(words, ids, strict=True)]
         if len(known) > self._limit:
-            for word in new:
+            for word in new | alone:
                 del known[word]
-        return ids
+        return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends, strict=False)]
+
+    def _encode_words(self, words: list[str]) -> None:
+        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self._known.update((word, array("I", encoding.ids).tobytes()) for word, encoding in zip(words, encodings, strict=True))
 
 
 def splits_at_spaces(definition: str) -> bool:

@@ -46,9 +46,9 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of the texts with their first row number, each of half a
-    megabyte at most unless one text alone is longer; null becomes empty."""
+def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of the texts with their first row number, each of
+    ``slice_bytes`` at most unless one text alone is longer; null becomes empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
         if isinstance(texts, pa.ChunkedArray):
@@ -58,7 +58,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Arr
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + slice_bytes, "right")))
         yield start, texts.slice(start, stop - start)
         start = stop
 
