@@ -48,6 +48,11 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "staged_trips")
 
 
+def staged_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging, or an empty table where none exists yet."""
+    return store_for(spark, tables_dir, staging=f"{tables_dir.rstrip('/')}/staged_trips.parquet").read("staging")
+
+
 def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "run_ledger")
 
@@ -272,11 +277,11 @@ def payment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- profiling -----------------------------------------------------------
 
 def row_count(spark: SparkSession, tables_dir: str, predicate=None) -> DataFrame:
-    return profiling.row_count(staged(spark, tables_dir), predicate)
+    return profiling.row_count(staged_or_empty(spark, tables_dir), predicate)
 
 
 def is_empty(spark: SparkSession, tables_dir: str, predicate=None) -> DataFrame:
-    return profiling.is_empty(staged(spark, tables_dir), predicate)
+    return profiling.is_empty(staged_or_empty(spark, tables_dir), predicate)
 
 
 def time_bounds(spark: SparkSession, tables_dir: str, column: str = PICKUP, predicate=None) -> DataFrame:
@@ -465,12 +470,19 @@ def layer_tables(spark: SparkSession, tables_dir: str, year: int = YEAR, store_r
 
 
 def query_layers(spark: SparkSession, tables_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
-    """Run SQL over the input tables, registered as temporary views by name.
-
-    Without ``sql`` it reports, per source month of the year, the delivered,
-    staged and successfully recorded loads, a quick reconciliation."""
-    for name in ("trip_records", "staged_trips", "resent_trip_records", "run_ledger"):
-        table(spark, tables_dir, name).createOrReplaceTempView(name)
+    """Run SQL over the input tables and the layers built from them.
+
+    Temporary views carry their names: ``trip_records``, ``staged_trips``,
+    ``resent_trip_records`` and ``run_ledger``, and the layers ``staging``,
+    ``raw``, ``silver``, ``gold`` and ``ledger``. Without ``sql`` it reports, per
+    source month of the year, the delivered, staged and successfully recorded
+    loads, a quick reconciliation."""
+    views = {name: table(spark, tables_dir, name) for name in ("trip_records", "staged_trips", "resent_trip_records", "run_ledger")}
+    raw = cleaning.raw_year(views["staged_trips"], YEAR)
+    silver = cleaning.silver_trips(raw)
+    views |= {"staging": views["staged_trips"], "raw": raw, "silver": silver, "gold": summaries.gold_summary(silver), "ledger": views["run_ledger"]}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     return spark.sql(sql or LOAD_RECONCILIATION_SQL, args=args)
 
 
@@ -760,7 +772,8 @@ resent AS (
 
 # Brute-force cent-tolerance match of row a against row b.
 _MATCHES = """a.tpep_pickup_datetime = b.tpep_pickup_datetime AND a.tpep_dropoff_datetime = b.tpep_dropoff_datetime
-  AND a.VendorID = b.VendorID AND abs(a.trip_distance - b.trip_distance) < 0.01 AND abs(a.total_amount - b.total_amount) < 0.01"""
+  AND a.VendorID = b.VendorID AND abs(round(a.trip_distance * 1000000) - round(b.trip_distance * 1000000)) < 10000
+  AND abs(round(a.total_amount * 1000000) - round(b.total_amount * 1000000)) < 10000"""
 
 ROWS_PRESENT_SQL = "WITH" + _RESENT_CTE + f"""
 SELECT * FROM resent a WHERE EXISTS (SELECT 1 FROM staged_trips b WHERE {_MATCHES})

@@ -86,12 +86,17 @@ def boundary_rows(deliveries: DataFrame, columns: list[str] | None = None) -> Da
 
     NULL pickups are ignored; ties on the pickup go to the smallest (for the
     earliest) or largest (for the latest) remaining values, so the answer is
-    deterministic. Output: ``source_file``, ``boundary`` and the columns."""
+    deterministic. Output: ``source_file``, ``boundary`` and the columns.
+
+    The first and last pickup of each file are found first and sent to every
+    task, so only the rows at those times are sorted and shuffled."""
     columns = columns or TRIP_COLUMNS
     ordered = [PICKUP] + [c for c in columns if c != PICKUP]
     row = F.struct(*[F.col(c) for c in ordered])
+    pickups = deliveries.groupBy("source_file").agg(F.min(PICKUP).alias("_first"), F.max(PICKUP).alias("_last"))
     ends = (
-        deliveries.where(F.col(PICKUP).isNotNull())
+        deliveries.join(F.broadcast(pickups), "source_file")
+        .where((F.col(PICKUP) == F.col("_first")) | (F.col(PICKUP) == F.col("_last")))
         .groupBy("source_file")
         .agg(F.min(row).alias("earliest"), F.max(row).alias("latest"))
     )

@@ -9,10 +9,11 @@ Matching never pairs up all rows that share a pickup/dropoff/vendor key:
 
 1. both sides are reduced to their distinct five-column values;
 2. each value is placed on a grid of cells twice the tolerance wide in
-   distance and total, so any match lies in the same or a neighbouring cell;
-3. the probe values are expanded to their 3 x 3 neighbouring cells and
-   equi-joined on (key, cell) with the other side, and the exact tolerance
-   test is applied to those few candidates;
+   distance and total, so any match lies in the same cell or in the nearer
+   neighbour;
+3. the probe values are expanded to those 2 x 2 cells and equi-joined on
+   (key, cell) with the other side, and the exact tolerance test is applied to
+   those few candidates;
 4. the original rows are then semi- or anti-joined on the matched values,
    which are unique, so repeats of a row cost nothing extra.
 
@@ -31,6 +32,7 @@ from fareline.operators.profiling import boundary_rows
 from fareline.schemas import DROPOFF, MATCH_COLUMNS, PICKUP
 
 TOLERANCE = 0.01
+MILLION = 1_000_000
 KEY_COLUMNS = [PICKUP, DROPOFF, "VendorID"]
 NEAR_COLUMNS = ["trip_distance", "total_amount"]
 
@@ -40,8 +42,23 @@ def _values(df: DataFrame, extra: list[str]) -> DataFrame:
     return df.select(*cols).dropna(subset=MATCH_COLUMNS).distinct()
 
 
-def _cell(c: str, tolerance: float) -> Column:
-    return F.floor(F.col(c) / F.lit(2 * tolerance))
+def _units(value: Column) -> Column:
+    """A distance or an amount in whole millionths, which compare exactly where
+    differences of doubles do not (10.01 - 10.00 is just under a cent)."""
+    return F.round(value * MILLION).cast("long")
+
+
+def near(a: Column, b: Column, tolerance: float = TOLERANCE) -> Column:
+    """Whether two values differ by strictly less than the tolerance."""
+    return F.abs(_units(a) - _units(b)) < round(tolerance * MILLION)
+
+
+def _cells(c: str, tolerance: float) -> tuple[Column, Column]:
+    """The value's grid cell and the nearer of the two cells beside it."""
+    half = round(tolerance * MILLION)
+    at = F.floor(_units(F.col(c)) / half)
+    cell = F.floor(at / 2)
+    return cell, F.when(at == 2 * cell, cell - 1).otherwise(cell + 1)
 
 
 def matched_pairs(
@@ -71,24 +88,19 @@ def matched_pairs(
     )
     rv = rv.select(
         *[F.col(c).alias(f"r_{c}") for c in extra + carry + MATCH_COLUMNS],
-        _cell("trip_distance", tolerance).alias("cd"),
-        _cell("total_amount", tolerance).alias("ct"),
+        _cells("trip_distance", tolerance)[0].alias("cd"),
+        _cells("total_amount", tolerance)[0].alias("ct"),
     )
-    shifts = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    lx = (
-        lv.select("*", F.explode(shifts).alias("dd"))
-        .select("*", F.explode(shifts).alias("dt"))
-        .withColumn("cd", _cell("trip_distance", tolerance) + F.col("dd"))
-        .withColumn("ct", _cell("total_amount", tolerance) + F.col("dt"))
-        .drop("dd", "dt")
+    lx = lv.select("*", F.explode(F.array(*_cells("trip_distance", tolerance))).alias("cd")).select(
+        "*", F.explode(F.array(*_cells("total_amount", tolerance))).alias("ct")
     )
     cond = [F.col(c) == F.col(f"r_{c}") for c in extra + KEY_COLUMNS] + [
         lx["cd"] == rv["cd"],
         lx["ct"] == rv["ct"],
     ]
     joined = lx.join(rv, cond, "inner").where(
-        (F.abs(F.col("trip_distance") - F.col("r_trip_distance")) < tolerance)
-        & (F.abs(F.col("total_amount") - F.col("r_total_amount")) < tolerance)
+        near(F.col("trip_distance"), F.col("r_trip_distance"), tolerance)
+        & near(F.col("total_amount"), F.col("r_total_amount"), tolerance)
     )
     return joined.select(*extra, *MATCH_COLUMNS, *[f"r_{c}" for c in carry + MATCH_COLUMNS]).distinct()
 
@@ -110,16 +122,25 @@ def rows_absent(probe: DataFrame, staging: DataFrame, tolerance: float = TOLERAN
     return probe.join(present_values(probe, staging, tolerance), MATCH_COLUMNS, "left_anti").select(*probe.columns)
 
 
+def end_row_matches(ends: DataFrame, table: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``source_file`` and ``boundary`` of end rows that ``table`` holds, with
+    the other columns of the matching rows. There are two end rows per file, so
+    they go to every task and the table is scanned where it lies."""
+    near_rows = [near(F.col(f"t.{c}"), F.col(f"e.{c}"), tolerance) for c in NEAR_COLUMNS]
+    cond = [F.col(f"t.{c}") == F.col(f"e.{c}") for c in KEY_COLUMNS]
+    others = [F.col(f"t.{c}") for c in table.columns if c not in MATCH_COLUMNS and c not in ("source_file", "boundary")]
+    joined = table.alias("t").join(F.broadcast(ends.alias("e")), cond).where(near_rows[0] & near_rows[1])
+    return joined.select("e.source_file", "e.boundary", *others)
+
+
 def batch_loaded(deliveries: DataFrame, staging: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Per delivered file: loaded when both its earliest- and latest-pickup rows are present.
 
     Only the two ends are checked, so a file missing middle rows counts as
     loaded; a file without any pickup time is not loaded."""
     ends = boundary_rows(deliveries, MATCH_COLUMNS)
-    hits = present_values(ends, staging, tolerance).withColumn("hit", F.lit(True))
-    flagged = ends.join(hits, MATCH_COLUMNS, "left").groupBy("source_file").agg(
-        (F.count_if(F.coalesce(F.col("hit"), F.lit(False))) == 2).alias("loaded")
-    )
+    matches = end_row_matches(ends, staging, tolerance)
+    flagged = matches.groupBy("source_file").agg((F.count_distinct("boundary") == 2).alias("loaded"))
     files = deliveries.select("source_file").distinct()
     return files.join(flagged, "source_file", "left").select(
         "source_file", F.coalesce(F.col("loaded"), F.lit(False)).alias("loaded")

@@ -1,14 +1,10 @@
 """Gold summaries over the silver layer.
 
-Silver is aggregated once, at the grain (pickup date, pickup hour, pickup
-zone), into a "trip cube" of exact sums: counts, cents of distance and money,
-whole minutes, passengers and card and cash counts. Its size is bounded by
-the calendar and the zone list (at most 366 x 24 x zones rows a year),
-whatever the number of trips, and it is built with map-side partial
-aggregation, so a hot zone (the airport holds a tenth of all pickups) is
-combined inside each task before anything is shuffled. The monthly, daily,
-hourly and zone summaries are small roll-ups of that cube; gold unions the
-four, and Spark reuses the one cube exchange for all of them.
+Each single summary groups silver directly, with partial sums inside each task,
+so a task shuffles at most one row per group it holds. Gold, which needs four
+grains at once, first sums silver per pickup date, hour and zone (a "trip cube"
+whose size the calendar and the zone list bound) and takes all four from it, so
+silver is read and expanded only once.
 
 Rounded figures (r2) are exact: sums are kept in cents and means are cut to
 two decimals in integer arithmetic, halves away from zero.
@@ -28,26 +24,30 @@ MORNING_RUSH = (6, 9)
 EVENING_RUSH = (16, 19)
 
 
-def trip_cube(silver: DataFrame) -> DataFrame:
-    """Exact per-(date, hour, zone) sums of silver, the input of every roll-up."""
-    return silver.groupBy(
+def trip_measures(silver: DataFrame) -> DataFrame:
+    """Each trip's date, hour and zone with the exact measures that summaries add up."""
+    return silver.select(
         F.to_date("pickup_datetime").alias("trip_date"),
-        F.col("pickup_hour"),
+        "pickup_hour",
         F.col("PULocationID").alias("zone"),
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cents("trip_distance")).alias("distance_c"),
-        F.sum("trip_duration_minutes").alias("minutes"),
-        F.sum("avg_speed_mph").alias("speed"),
-        F.sum("passenger_count").alias("passengers"),
-        F.sum(cents("fare_amount")).alias("fare_c"),
-        F.sum(cents("tip_amount")).alias("tip_c"),
-        F.sum(cents("total_amount")).alias("total_c"),
-        F.count_if(F.col("payment_type") == 1).alias("card"),
-        F.count_if(F.col("payment_type") == 2).alias("cash"),
+        F.lit(1).cast("long").alias("n"),
+        cents("trip_distance").alias("distance_c"),
+        F.col("trip_duration_minutes").alias("minutes"),
+        F.col("avg_speed_mph").alias("speed"),
+        F.col("passenger_count").alias("passengers"),
+        cents("fare_amount").alias("fare_c"),
+        cents("tip_amount").alias("tip_c"),
+        cents("total_amount").alias("total_c"),
+        F.when(F.col("payment_type") == 1, 1).otherwise(0).cast("long").alias("card"),
+        F.when(F.col("payment_type") == 2, 1).otherwise(0).cast("long").alias("cash"),
     )
 
 
+def trip_cube(silver: DataFrame) -> DataFrame:
+    """Exact per-(date, hour, zone) sums of silver, the input of gold."""
+    return trip_measures(silver).groupBy("trip_date", "pickup_hour", "zone").agg(*_sums())
+
+
 def _sums(*extra: Column) -> list[Column]:
     return [
         F.sum("n").alias("n"),
@@ -164,22 +164,22 @@ def top_from_locations(locations: DataFrame, k: int = TOP_ZONES) -> DataFrame:
 
 def monthly_stats(silver: DataFrame) -> DataFrame:
     """Per (year, month): trips, distance, passengers, revenue, payment and rush-hour figures."""
-    return monthly_from_cube(trip_cube(silver))
+    return monthly_from_cube(trip_measures(silver))
 
 
 def daily_stats(silver: DataFrame) -> DataFrame:
     """Per pickup date with trips: trips, revenue and mean distance, duration and fare."""
-    return daily_from_cube(trip_cube(silver))
+    return daily_from_cube(trip_measures(silver))
 
 
 def hourly_stats(silver: DataFrame) -> DataFrame:
     """Per hour of day over all dates: trips, mean distance, revenue and duration."""
-    return hourly_from_cube(trip_cube(silver))
+    return hourly_from_cube(trip_measures(silver))
 
 
 def location_stats(silver: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:
     """Pickup zones with strictly more than ``min_trips`` trips."""
-    return locations_from_cube(trip_cube(silver), min_trips)
+    return locations_from_cube(trip_measures(silver), min_trips)
 
 
 def top_locations(silver: DataFrame, k: int = TOP_ZONES, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:

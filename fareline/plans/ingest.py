@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fareline.operators.reconcile import KEY_COLUMNS, NEAR_COLUMNS, TOLERANCE
-from fareline.schemas import MATCH_COLUMNS, PICKUP
+from fareline.operators.profiling import boundary_rows
+from fareline.operators.reconcile import TOLERANCE, end_row_matches
+from fareline.schemas import MATCH_COLUMNS
 from fareline.sources.deliveries import MissingMonthError, file_name, tag_provenance
 from fareline.tables.store import TripStore
 
@@ -58,51 +59,22 @@ def plan_loads(
     names = {file_name(year, m): m for m in months}
     files = deliveries.where(F.col("source_file").isin(list(names)))
     spark = deliveries.sparkSession
-    ends_row = F.struct(*[F.col(c) for c in MATCH_COLUMNS])
-    profile = (
-        files.groupBy("source_file")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min(F.when(F.col(PICKUP).isNotNull(), ends_row)).alias("earliest"),
-            F.max(F.when(F.col(PICKUP).isNotNull(), ends_row)).alias("latest"),
-        )
-        .collect()
-    )
-    sizes = {r["source_file"]: int(r["n"]) for r in profile}
+    sizes = {r["source_file"]: int(r["count"]) for r in files.groupBy("source_file").count().collect()}
     missing = [n for n in names if n not in sizes]
     if missing:
         raise MissingMonthError(f"no delivered file {', '.join(sorted(missing))}")
 
-    end_rows = [
-        (r["source_file"], which, *[r[which][c] for c in MATCH_COLUMNS])
-        for r in profile
-        for which in ("earliest", "latest")
-        if r[which] is not None
-    ]
+    end_rows = [tuple(r) for r in boundary_rows(files, MATCH_COLUMNS).collect()]
     found: dict[tuple[str, str], set] = {}
     if end_rows:
         schema = StructType(
             [StructField("source_file", StringType()), StructField("boundary", StringType())]
             + [files.schema[c] for c in MATCH_COLUMNS]
         )
-        # At most two end rows per month: small enough to broadcast to every
-        # task, so staging and the files are scanned once and never shuffled
-        # before the matches are reduced to distinct (file, end, origin).
-        ends = F.broadcast(spark.createDataFrame(end_rows, schema).alias("e"))
-        candidates = (
-            staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin"))
-            .unionByName(files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin")))
-            .alias("c")
-        )
-        cond = [F.col(f"c.{k}") == F.col(f"e.{k}") for k in KEY_COLUMNS]
-        near = [F.abs(F.col(f"c.{k}") - F.col(f"e.{k}")) < tolerance for k in NEAR_COLUMNS]
-        hits = (
-            candidates.join(ends, cond, "inner")
-            .where(near[0] & near[1])
-            .select(F.col("e.source_file"), F.col("e.boundary"), F.col("c.origin"))
-            .distinct()
-            .collect()
+        candidates = staging.select(*MATCH_COLUMNS, F.lit(None).cast("string").alias("origin")).unionByName(
+            files.select(*MATCH_COLUMNS, F.col("source_file").alias("origin"))
         )
+        hits = end_row_matches(spark.createDataFrame(end_rows, schema), candidates, tolerance).distinct().collect()
         for r in hits:
             found.setdefault((r["source_file"], r["boundary"]), set()).add(r["origin"])
     has_ends = {f for f, _, *rest in end_rows}

@@ -102,23 +102,6 @@ def bootstrap_tables(store: TripStore, year: int) -> DataFrame:
     return store.spark.createDataFrame(rows, BOOTSTRAP_SCHEMA)
 
 
-def layer_counts(store: TripStore) -> dict[str, int]:
-    """Row counts of every stored layer (0 for missing ones)."""
-    return {name: store.count(name) for name in ("staging", "raw", "silver", "rejected", "gold")}
-
-
-
-
-REPLACE_SCHEMA = StructType(
-    [
-        StructField("pass", LongType()),
-        StructField("table_name", StringType()),
-        StructField("rows_written", LongType()),
-        StructField("table_rows", LongType()),
-    ]
-)
-
-
 def replace_layers(store: TripStore, year: int, passes: int = 2) -> DataFrame:
     """Replace raw, silver and gold in turn, each from the layer before it.
 

@@ -13,6 +13,7 @@ per monthly file, and the one ledger row do.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import time
 from dataclasses import dataclass
 
@@ -37,18 +38,34 @@ from fareline.schemas import LEDGER_SCHEMA
 from fareline.tables.store import TripStore
 
 
+LOG = logging.getLogger(__name__)
+
+
+class RunFailedError(RuntimeError):
+    """A pipeline run failed; the ledger holds its ``FAILED`` row."""
+
+
 @dataclass
 class RunOutcome:
     ok: bool
     row: DataFrame
 
+    def checked(self) -> DataFrame:
+        """The run's ledger row; raises ``RunFailedError`` if the run failed."""
+        if not self.ok:
+            raise RunFailedError(self.row.first()["error_message"])
+        return self.row
+
 
 def _record(store, pipeline, status, rows, year, month, started, error=None, clock=None) -> DataFrame:
     now = clock() if clock else _dt.datetime.now(_dt.timezone.utc)
     row = ledger_row(
         store.spark, pipeline, status, rows, year, month, time.monotonic() - started, error, run_timestamp=now
     )
-    store.write("ledger", row, "append")
+    try:
+        store.write("ledger", row, "append")
+    except Exception:  # the layers are rebuilt by now; only the record is missing
+        LOG.exception("%s run ended as %s but could not be recorded in the ledger", pipeline, status)
     return row
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -138,5 +137,3 @@ LEDGER_SCHEMA = StructType(
     ]
 )
 LEDGER_COLUMNS = LEDGER_SCHEMA.fieldNames()
-
-BOOLEAN = BooleanType()

@@ -9,7 +9,9 @@ Layout and why:
 
 * staging is partitioned by ``source_month`` (the month of the delivered
   file, never the pickup month), so one month can be read or replaced alone
-  with a dynamic partition overwrite while late rows stay with their file;
+  while late rows stay with their file, and within it by the load that wrote
+  the rows: each load's part of a month appears whole, by one rename of its
+  folder, and writing the same load again replaces it;
 * silver is partitioned by ``pickup_month`` and each file is sorted by pickup;
 * the ledger is partitioned by the UTC date of the run;
 * gold is small (bounded by the calendar) and stored as one sorted file.
@@ -20,7 +22,6 @@ rerun after a failure rebuilds what was left half-written.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -38,12 +39,13 @@ class Layer:
     sort_within: tuple[str, ...] = ()
     single_file: bool = False
     derived: dict = field(default_factory=dict)
+    by_load: bool = False
 
 
 REJECTED_SCHEMA = StructType(TRIP_SCHEMA.fields + [StructField("reasons", ArrayType(StringType()))])
 
 LAYERS: dict[str, Layer] = {
-    "staging": Layer(STAGING_SCHEMA, ("source_month",)),
+    "staging": Layer(STAGING_SCHEMA, ("source_month", "load"), by_load=True),
     "raw": Layer(TRIP_SCHEMA),
     "silver": Layer(SILVER_SCHEMA, ("pickup_month",), ("pickup_month", "pickup_datetime")),
     "rejected": Layer(REJECTED_SCHEMA),
@@ -53,19 +55,9 @@ LAYERS: dict[str, Layer] = {
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder for layer tables under the cluster's shared checkpoint folder.
-
-    The folder is taken from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Only a local-mode session without one gets a new
-    local temporary folder, which then also becomes its checkpoint folder."""
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the layer tables")
-        base = tempfile.mkdtemp(prefix="fareline-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+    """A fresh folder for layer tables under the session's shared checkpoint
+    folder, or under its warehouse folder where none is set."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/fareline-{uuid.uuid4().hex[:12]}"
 
 
@@ -98,6 +90,7 @@ class TripStore:
     def _read_schema(self, name: str) -> StructType:
         layer = LAYERS[name]
         extra = [StructField(c, DateType()) for c in layer.derived]
+        extra += [StructField("load", StringType())] if layer.by_load else []
         return StructType(layer.schema.fields + extra)
 
     def read(self, name: str) -> DataFrame:
@@ -112,13 +105,19 @@ class TripStore:
         return self.read(name).count() if self.exists(name) else 0
 
     # -- writing ---------------------------------------------------------
-    def _prepare(self, name: str, df: DataFrame) -> DataFrame:
+    def _prepare(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
+        """The layer's columns, with rows of a partition brought together in
+        files of even size and sorted as the layer is."""
         layer = LAYERS[name]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema.fields])
         for col, source in layer.derived.items():
             df = df.withColumn(col, F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col(source).cast("timestamp_ntz"))))
+        if layer.by_load:
+            df = df.withColumn("load", F.lit(load or uuid.uuid4().hex))
         if layer.single_file:
             df = df.repartition(1)
+        elif layer.partition_by:
+            df = df.hint("rebalance", *layer.partition_by)
         if layer.sort_within:
             df = df.sortWithinPartitions(*layer.sort_within)
         return df
@@ -128,9 +127,12 @@ class TripStore:
         parts = LAYERS[name].partition_by
         return w.partitionBy(*parts) if parts else w
 
-    def write(self, name: str, df: DataFrame, mode: str = "replace") -> int:
+    def write(self, name: str, df: DataFrame, mode: str = "replace", load: str | None = None) -> int:
         """Write ``df`` to a layer and return the number of rows stored.
 
+        ``load`` names what is appended to staging: appending the same load
+        again, after a stop or as a replay, replaces its rows.
+
         ``append`` adds the rows, ``replace`` makes the table hold exactly
         them, and ``if_empty`` writes only into a missing or empty table
         (otherwise it writes nothing and returns 0)."""
@@ -141,24 +143,29 @@ class TripStore:
         if mode not in ("append", "replace"):
             raise ValueError(f"unknown write mode {mode!r}")
         obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-        data = self._prepare(name, df).observe(obs, F.count(F.lit(1)).alias("rows"))
-        self._writer(name, data, "append" if mode == "append" else "overwrite").parquet(self.path(name))
+        data = self._prepare(name, df, load).observe(obs, F.count(F.lit(1)).alias("rows"))
+        if mode == "append" and LAYERS[name].by_load:
+            self._writer(name, data, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+        else:
+            self._writer(name, data, "append" if mode == "append" else "overwrite").parquet(self.path(name))
         self._written.add(name)
         return int(obs.get["rows"])
 
     def replace_partitions(self, name: str, df: DataFrame) -> int:
         """Replace only the partitions that ``df`` has rows for; others stay untouched."""
-        if not LAYERS[name].partition_by:
+        layer = LAYERS[name]
+        if not layer.partition_by:
             raise ValueError(f"{name} is not partitioned")
-        obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-        data = self._prepare(name, df).observe(obs, F.count(F.lit(1)).alias("rows"))
-        (
-            self._writer(name, data, "overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
+        first, *rest = layer.partition_by
+        data = self._prepare(name, df)
+        rows = 0
+        for value in sorted(row[0] for row in data.select(first).distinct().collect()):
+            obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+            part = data.where(F.col(first) == value).drop(first).observe(obs, F.count(F.lit(1)).alias("rows"))
+            part.write.mode("overwrite").partitionBy(*rest).parquet(f"{self.path(name)}/{first}={value}")
+            rows += int(obs.get["rows"])
         self._written.add(name)
-        return int(obs.get["rows"])
+        return rows
 
     def create_if_missing(self, name: str) -> bool:
         """Create an empty table with the layer's schema; False if it already exists."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 from fareline.operators import reconcile
+from fareline.operators.profiling import boundary_rows
 from tests.builders import staged, trip, trips
 
 T = dt.datetime
@@ -24,8 +26,8 @@ def brute_present(probe: list[dict], table: list[dict]) -> list[bool]:
                 all(p[k] == t[k] for k in keys)
                 and t["trip_distance"] is not None
                 and t["total_amount"] is not None
-                and abs(p["trip_distance"] - t["trip_distance"]) < 0.01
-                and abs(p["total_amount"] - t["total_amount"]) < 0.01
+                and abs(Decimal(str(p["trip_distance"])) - Decimal(str(t["trip_distance"]))) < Decimal("0.01")
+                and abs(Decimal(str(p["total_amount"])) - Decimal(str(t["total_amount"]))) < Decimal("0.01")
                 for t in table
             )
         )
@@ -75,6 +77,27 @@ def test_tolerance_edges(spark):
     assert reconcile.rows_absent(null_vendor, table).count() == 1
 
 
+def test_a_whole_cent_apart_never_matches(spark):
+    cents = [(10.01, 10.00), (0.03, 0.02), (3.02, 3.01), (180000.01, 180000.0), (-5.01, -5.0)]
+    for a, b in cents:
+        table = trips(spark, [trip(total_amount=b, trip_distance=abs(b))])
+        assert reconcile.rows_present(trips(spark, [trip(total_amount=a, trip_distance=abs(b))], "f"), table).count() == 0
+        assert reconcile.rows_present(trips(spark, [trip(total_amount=b, trip_distance=abs(a))], "f"), table).count() == 0
+
+
+def test_boundary_rows_are_whole_rows(spark):
+    late, early = T(2024, 5, 9), T(2024, 5, 1)
+    rows = [
+        trip(tpep_pickup_datetime=early, VendorID=2, fare_amount=9.0),
+        trip(tpep_pickup_datetime=early, VendorID=1, fare_amount=7.0),
+        trip(tpep_pickup_datetime=None, fare_amount=1.0),
+        trip(tpep_pickup_datetime=late, VendorID=1, fare_amount=5.0),
+        trip(tpep_pickup_datetime=late, VendorID=2, fare_amount=3.0),
+    ]
+    got = {r.boundary: (r.tpep_pickup_datetime, r.VendorID, r.fare_amount) for r in boundary_rows(trips(spark, rows, "f")).collect()}
+    assert got == {"earliest": (early, 1, 7.0), "latest": (late, 2, 3.0)}
+
+
 def test_repeated_probe_rows_all_appear(spark):
     probe = trips(spark, [trip(), trip(), trip(fare_amount=1.0)], "f")
     assert reconcile.rows_present(probe, trips(spark, [trip(), trip()])).count() == 3
