@@ -9,11 +9,9 @@ backpropagation through time, on a bounded sample of labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,11 +187,12 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
     replaced; all others stay.
     """
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        found = [document_probabilities(network, part) for _, part in text_slices(pa.array(texts, pa.string()))]
+    @F.arrow_udf("lang_pred string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        found = [document_probabilities(network, part) for _, part in text_slices(texts)]
         chances = np.concatenate(found) if found else np.zeros((0, len(network.languages)))
-        return pd.DataFrame({"lang_pred": np.array(network.languages, object)[chances.argmax(1)], "score": np.clip(chances.max(1), 0, 1)})
+        names = pa.array(network.languages, pa.string()).take(pa.array(chances.argmax(1)))
+        return pa.StructArray.from_arrays([names, pa.array(np.clip(chances.max(1), 0, 1))], ["lang_pred", "score"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     found = F.when(text_or_empty(docs).rlike(r"\p{L}"), predicted(text_or_empty(docs))).otherwise(unknown) if network.languages else unknown

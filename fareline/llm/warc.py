@@ -23,8 +23,8 @@ RECORD = "type string, headers map<string,string>, block binary"
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title\s*>", re.I | re.S)
 _LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.I | re.S)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|aside|main|blockquote|pre|title|hr|dd|dt)\b[^>]*>", re.I)
+_UNSEEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head|title)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|aside|main|blockquote|pre|hr|dd|dt)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
 

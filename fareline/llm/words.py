@@ -61,6 +61,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTE
         stop = max(start + 1, int(np.searchsorted(ends, done + slice_bytes, "right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
