@@ -116,5 +116,9 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize documents and pack them: one row per piece with its token ids,
-    sequence and offset. An empty table gives no rows."""
-    return pack(stored(token_pieces(docs, tokenizer, max_tokens), "pieces"), max_tokens)
+    sequence and offset. An empty table gives no rows.
+
+    Places are worked out without the ids, which then move once to join them."""
+    pieces = stored(token_pieces(docs, tokenizer, max_tokens).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.drop("ids"), max_tokens)
+    return places.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

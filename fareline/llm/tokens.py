@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 CLOSING = ".,;:!?"
 #: Texts encoded together, which share the work for new words.
 TOGETHER_BYTES = 1 << 20
