@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm.positions import with_positions
 from fareline.llm.tables import stored, text_or_empty
-from fareline.llm.tokens import TOGETHER_BYTES, encoder
+from fareline.llm.tokens import CACHED_WORDS, TOGETHER_BYTES, encoder
 from fareline.llm.words import text_slices
 
 END_OF_DOCUMENT = 1
@@ -29,7 +29,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACEMENTS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Every document's token ids, closed by an end id and cut into pieces of
     ``max_tokens`` with a shorter rest at the end.
 
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
     step = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer)
+        words = encoder(tokenizer, cached_words)
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, texts in text_slices(batch.column("text"), TOGETHER_BYTES):
@@ -114,11 +114,11 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Tokenize documents and pack them: one row per piece with its token ids,
     sequence and offset. An empty table gives no rows.
 
     Places are worked out without the ids, which then move once to join them."""
-    pieces = stored(token_pieces(docs, tokenizer, max_tokens).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, max_tokens, cached_words).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.drop("ids"), max_tokens)
     return places.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

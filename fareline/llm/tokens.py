@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 CLOSING = ".,;:!?"
 #: Texts encoded together, which share the work for new words.
 TOGETHER_BYTES = 1 << 20
@@ -103,6 +103,6 @@ def splits_at_spaces(definition: str) -> bool:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
     """This worker's encoder of a tokenizer definition."""
-    return WordEncoder(definition)
+    return WordEncoder(definition, cached_words)
