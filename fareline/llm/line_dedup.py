@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored, text_or_empty
+from fareline.llm.words import text_slices
 
 MIN_DOCUMENTS = 10
 MIN_CHARACTERS = 1
@@ -43,20 +44,21 @@ def line_hashes(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFr
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of_row, positions, digests = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                for position, line in enumerate(text.encode().lower().split(b"\n")):
-                    key = line.strip()
-                    if len(key) >= min_characters and (min_characters <= 1 or len(key.decode()) >= min_characters):
-                        of_row.append(row)
-                        positions.append(position)
-                        digests.append(hashlib.blake2b(key, digest_size=16).digest())
-            halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-            rows = pa.array(of_row, pa.int64())
-            yield pa.record_batch(
-                [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(positions, pa.int32())],
-                names=["doc_id", "text_key", "high", "low", "position"],
-            )
+            for first, texts in text_slices(batch.column("text")):
+                of_row, positions, digests = [], [], []
+                for row, text in enumerate(texts.to_pylist(), first):
+                    for position, line in enumerate(text.encode().lower().split(b"\n")):
+                        key = line.strip()
+                        if len(key) >= min_characters and (min_characters <= 1 or len(key.decode()) >= min_characters):
+                            of_row.append(row)
+                            positions.append(position)
+                            digests.append(hashlib.blake2b(key, digest_size=16).digest())
+                halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+                rows = pa.array(of_row, pa.int64())
+                yield pa.record_batch(
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(positions, pa.int32())],
+                    names=["doc_id", "text_key", "high", "low", "position"],
+                )
 
     return _keyed(docs).mapInArrow(hashed, LINES)
 
