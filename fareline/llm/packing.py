@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fareline.llm.positions import with_positions
 from fareline.llm.tables import stored, text_or_empty
-from fareline.llm.tokens import CACHED_WORDS, TOGETHER_BYTES, encoder
-from fareline.llm.words import text_slices
+from fareline.llm.tokens import CACHED_WORDS, TOGETHER_BYTES, WordEncoder, encoder
+from fareline.llm.words import release_memory, text_slices
 
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 2048
@@ -29,7 +29,9 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACEMENTS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS, keep_encoder: bool = True
+) -> DataFrame:
     """Every document's token ids, closed by an end id and cut into pieces of
     ``max_tokens`` with a shorter rest at the end.
 
@@ -38,12 +40,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
     ``doc_tokens`` (ids of the whole document) and ``ids`` (little-endian
     unsigned 32-bit). Null and empty texts give the end id alone; rows with a
     null or repeated ``doc_id`` are documents of their own.
+
+    With ``keep_encoder``, workers hold the tokenizer and the words it has met
+    for their next tasks, which saves time; without, each task frees them, which
+    leaves more memory to whatever the workers do later.
     """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
     step = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer, cached_words)
+        words = encoder(tokenizer, cached_words) if keep_encoder else WordEncoder(tokenizer, cached_words)
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, texts in text_slices(batch.column("text"), TOGETHER_BYTES):
@@ -56,6 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOK
                     [doc_ids.take(pa.array(of_doc)), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(total, pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "start", "length", "doc_tokens", "ids"],
                 )
+        del words
+        release_memory()
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), text_or_empty(docs).alias("text")).mapInArrow(cut, PIECES)
 
@@ -114,11 +122,13 @@ def pack(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS, keep_encoder: bool = True
+) -> DataFrame:
     """Tokenize documents and pack them: one row per piece with its token ids,
     sequence and offset. An empty table gives no rows.
 
     Places are worked out without the ids, which then move once to join them."""
-    pieces = stored(token_pieces(docs, tokenizer, max_tokens, cached_words).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    pieces = stored(token_pieces(docs, tokenizer, max_tokens, cached_words, keep_encoder).withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     places = pack(pieces.drop("ids"), max_tokens)
     return places.join(pieces.select("_piece", "ids"), "_piece").drop("_piece")

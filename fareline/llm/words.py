@@ -8,6 +8,7 @@ across tasks, runs and machines.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,15 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, as workers live on between tasks. The
+    C library is asked too where it offers that (glibc)."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of the texts with their first row number, each of
     ``slice_bytes`` at most unless one text alone is longer; null becomes empty."""
@@ -61,7 +71,8 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTE
         stop = max(start + 1, int(np.searchsorted(ends, done + slice_bytes, "right")))
         yield start, texts.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # workers live on between tasks
+    if len(texts) and ends[-1] > slice_bytes:
+        release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,10 +38,11 @@ def test_word_encoder_equals_the_tokenizer(tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
-def test_packing_round_trip(docs_of, tokenizer, odd_rows):
+@pytest.mark.parametrize("keep_encoder", [True, False])
+def test_packing_round_trip(docs_of, tokenizer, odd_rows, keep_encoder):
     rnd = random.Random(2)
     rows = odd_rows + [(100 + k, words(rnd, rnd.randrange(1, 60))) for k in range(200)]
-    packed = pack_documents(docs_of(rows), tokenizer, 64).collect()
+    packed = pack_documents(docs_of(rows), tokenizer, 64, keep_encoder=keep_encoder).collect()
     whole, by_doc, by_sequence = Tokenizer.from_str(tokenizer), defaultdict(list), defaultdict(list)
     for p in packed:
         assert len(p.ids) == 4 * p.length
