@@ -171,18 +171,22 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     texts = docs.drop("n_lines", "n_dropped").withColumn("text", text_or_empty(docs))
     same = (F.xxhash64(texts["text"]) == F.col("_text_key")) & texts["doc_id"].cast("long").eqNullSafe(F.col("_doc_id"))
 
-    @F.pandas_udf("text string, n_lines long, n_dropped long")
+    @F.pandas_udf("text string, n_dropped long")
     def kept(texts: pd.Series, keeps: pd.Series) -> pd.DataFrame:
         rows = []
         for text, keep in zip(texts, keeps, strict=True):
             if keep is None:
-                rows.append((text, text.count("\n") + 1, 0))
+                rows.append((None, 0))
                 continue
             lines = text.split("\n")
             bits = np.unpackbits(np.frombuffer(zlib.decompress(keep), np.uint8))
             left = [line for k, line in enumerate(lines) if k >= len(bits) or bits[k]]
-            rows.append(("\n".join(left), len(lines), len(lines) - len(left)))
-        return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
-
-    left = texts.join(bitmaps, same, "left").withColumn("_kept", kept("text", "_keep"))
-    return left.select(*[F.col("_kept.text") if c == "text" else F.col(c) for c in texts.columns], "_kept.n_lines", "_kept.n_dropped")
+            rows.append(("\n".join(left), len(lines) - len(left)))
+        return pd.DataFrame(rows, columns=["text", "n_dropped"])
+
+    # texts that lose nothing stay out of Python
+    text, loses = F.col("text"), F.col("_keep").isNotNull()
+    left = texts.join(bitmaps, same, "left").withColumn("_kept", kept(F.when(loses, text), "_keep"))
+    n_lines = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long")
+    new_text = F.when(loses, F.col("_kept.text")).otherwise(text).alias("text")
+    return left.select(*[new_text if c == "text" else F.col(c) for c in texts.columns], n_lines.alias("n_lines"), "_kept.n_dropped")
