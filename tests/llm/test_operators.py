@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import one_of_each_group
 from fareline.llm.benchmark_leaks import benchmark_leaks
 from fareline.llm.exact_dedup import mark_copies
 from fareline.llm.groups import linked_groups
@@ -135,6 +136,18 @@ def test_near_duplicates_against_brute_force(docs_of, odd_rows, monkeypatch):
         assert sum(r.kept for r in got) == len(set(group))
 
 
+def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, docs_of):
+    rnd = random.Random(9)
+    text = words(rnd, 104, 10**6).split()
+    near, apart = list(text), list(text)
+    for at in (20, 60):  # 90 of 110 shingles in common
+        near[at] = "other"
+    for at in (15, 40, 65, 90):  # 80 of 120
+        apart[at] = "another"
+    docs = docs_of([(k, " ".join(t)) for k, t in enumerate((text, near, apart))])
+    assert sorted(r.doc_id for r in one_of_each_group(spark, docs, "").collect()) == [0, 2]
+
+
 def test_links_join_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.group for r in linked_groups(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
