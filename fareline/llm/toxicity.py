@@ -17,11 +17,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.sampling import sample_of_each
 from fareline.llm.tables import text_or_empty
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
-#: The training sample, documents of each label.
+#: The training sample, different texts of each label.
 SAMPLE_DOCUMENTS = 4000
 #: Words enter the model when this many standard errors tie them to the label.
 WORD_EVIDENCE = 5.0
@@ -56,9 +57,13 @@ class ToxicityModel:
         return float(1 - (1 - self.base) * np.prod([1 - s for s in scores]))
 
 
-def fit(bags: list[list[list[int]]], labels: np.ndarray, vocabulary: list[str], steps: int = 400) -> ToxicityModel:
+def fit(bags: list[list[list[int]]], labels: np.ndarray, vocabulary: list[str], rate: float, steps: int = 400) -> ToxicityModel:
     """Fit the noisy-or model to documents, each a list of sentences, each a
-    list of word numbers, by gradient descent on the document labels."""
+    list of word numbers, by gradient descent on the document labels. Both
+    labels must occur; they are weighted so that ``rate`` of all is toxic."""
+    sampled = labels.mean()
+    weight = np.where(labels == 1, rate / sampled, (1 - rate) / (1 - sampled)) / len(bags)
+    decay = 1e-4 * min(1.0, rate / sampled)  # else it would outweigh toxic documents that weigh little
     sentences = [s for bag in bags for s in bag]
     document = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags]).astype(np.int64)
     sentence = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences]).astype(np.int64)
@@ -72,23 +77,24 @@ def fit(bags: list[list[list[int]]], labels: np.ndarray, vocabulary: list[str],
         base = 1 / (1 + np.exp(-now[-1]))
         harmless = np.bincount(document, np.logaddexp(0, odds), len(bags)) + np.logaddexp(0, now[-1])  # minus its logarithm
         toxic = -np.expm1(-harmless)
-        slope = np.where(labels == 1, -(1 - toxic) / np.maximum(toxic, 1e-9), 1.0) / len(bags)
+        slope = np.where(labels == 1, -(1 - toxic) / np.maximum(toxic, 1e-9), 1.0) * weight
         by_sentence = slope[document] * chance
         gradient = np.concatenate([np.bincount(word, by_sentence[sentence], len(vocabulary)), [by_sentence.sum(), (slope * base).sum()]])
-        gradient[:-2] += 1e-4 * now[:-2]
+        gradient[:-2] += decay * now[:-2]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         now -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return ToxicityModel({w: k for k, w in enumerate(vocabulary)}, now[:-2], float(now[-2]), float(1 / (1 + np.exp(-now[-1]))))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
-    """A model fitted to up to about ``documents`` documents of each label,
-    chosen by a hash of the text. Rows without a label or text are left out."""
+    """A model fitted to up to about ``documents`` different texts of each label,
+    which weigh as much as all of that label. Rows without a label or text are
+    left out."""
     text = text_or_empty(docs)
-    labelled = docs.select("doc_id", text.alias("text")).join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").filter("text != ''")
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    share = min([1.0, *(documents / n for n in counts.values())])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select("toxic", "text")
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).filter("text != ''")
+    labelled = texts.select("doc_id", "text_key").join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
+    chosen, counts = sample_of_each(labelled, "toxic", documents, "text_key")
+    sample = texts.join(F.broadcast(chosen), "text_key").select("toxic", "text").distinct()  # only keys are shuffled to meet the labels
     all_docs, toxic_docs = sample.agg(F.count("toxic"), F.sum("toxic")).first()
     if not toxic_docs or toxic_docs == all_docs:
         return ToxicityModel({}, np.zeros(0), 0.0, 1.0 * bool(toxic_docs))
@@ -104,7 +110,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_D
         return texts.map(lambda text: [list(s) for s in sorted({tuple(words) for _, _, words in _sentence_words(text, numbers)})])
 
     rows = sample.select("toxic", bag("text").alias("bag")).collect()
-    return fit([row["bag"] for row in rows], np.array([row["toxic"] for row in rows]), vocabulary)
+    return fit([row["bag"] for row in rows], np.array([row["toxic"] for row in rows]), vocabulary, counts[1] / sum(counts.values()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -190,6 +190,16 @@ def test_toxicity_finds_the_offending_sentence(spark, docs_of, odd_rows):
     assert all(0 <= r.score < 0.5 for r in score_toxicity(docs_of(odd_rows), model).collect())
 
 
+def test_toxicity_learns_a_rare_label_from_all_its_documents(spark, docs_of):
+    rnd = random.Random(10)
+    text = lambda toxic: f"{words(rnd, 6)}. {'You utter zorp' if toxic else words(rnd, 3)}. {words(rnd, 6)}."  # an insult made up for the test
+    rows = [(k, text(k % 50 == 0)) for k in range(3000)]
+    labels = spark.createDataFrame([(k, int(k % 50 == 0)) for k in range(2500)], "doc_id long, toxic int")
+    scored = score_toxicity(docs_of(rows), learn_toxicity(docs_of(rows), labels, documents=100)).filter("doc_id >= 2500").collect()
+    assert all((r.score >= 0.5) == (r.doc_id % 50 == 0) for r in scored)
+    assert np.mean([r.score for r in scored]) == pytest.approx(0.02, abs=0.015)
+
+
 def test_benchmark_leaks_whole_and_edited(spark, docs_of, odd_rows):
     rnd = random.Random(8)
     items = [words(rnd, 40, 3000) for _ in range(20)]
