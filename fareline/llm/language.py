@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareline.llm.sampling import sample_of_each
 from fareline.llm.tables import text_or_empty
 from fareline.llm.words import text_bytes, text_slices
 
@@ -23,7 +24,7 @@ UNKNOWN = "und"
 UNITS = 8
 SEGMENT_BYTES = 64
 BATCH_SEGMENTS = 4096
-#: The training sample: documents per language, segments per document.
+#: The training sample: different texts per language, segments per text.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_SEGMENTS = 6
 TRAINING_STEPS = 350
@@ -141,16 +142,14 @@ def train(segments: np.ndarray, labels: np.ndarray, languages: list[str], steps:
 
 def training_segments(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Byte segments of a sample of labelled documents, their language numbers
-    and the languages. The sample has up to ``documents`` of each language,
-    chosen by a hash of the text, and segments from all over each text."""
+    and the languages. The sample has up to about ``documents`` different texts
+    of each language and segments from all over each text."""
     text = text_or_empty(docs)
     labelled = docs.filter(docs["lang"].isNotNull() & text.rlike(r"\p{L}")).select(docs["lang"].alias("lang"), text.alias("text"))
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    chosen, counts = sample_of_each(labelled, "lang", documents)
     languages = sorted(counts)
     if not languages:
         return np.zeros((0, SEGMENT_BYTES), np.uint8), np.zeros(0, np.int64), []
-    share = F.element_at(F.create_map(*[x for k in languages for x in (F.lit(k), F.lit(min(1.0, documents / counts[k])))]), F.col("lang"))
-    chosen = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
     starts = [
         F.substring("text", (F.pmod(F.xxhash64("text", F.lit(k)), F.greatest(F.length("text") - SEGMENT_BYTES, F.lit(1)))).cast("int") + 1, F.lit(SEGMENT_BYTES))
         for k in range(SAMPLE_SEGMENTS)

@@ -15,7 +15,7 @@ from corpus_pipeline import one_of_each_group
 from fareline.llm.benchmark_leaks import benchmark_leaks
 from fareline.llm.exact_dedup import mark_copies
 from fareline.llm.groups import linked_groups
-from fareline.llm.language import UNKNOWN, Network, identify, learn_languages
+from fareline.llm.language import UNKNOWN, Network, identify, learn_languages, training_segments
 from fareline.llm.line_dedup import drop_frequent_lines
 from fareline.llm.near_dedup import near_duplicates
 from fareline.llm.packing import END_OF_DOCUMENT, pack_documents, placements
@@ -200,6 +200,13 @@ def test_toxicity_learns_a_rare_label_from_all_its_documents(spark, docs_of):
     assert np.mean([r.score for r in scored]) == pytest.approx(0.02, abs=0.015)
 
 
+def test_language_sample_counts_copies_once(spark):
+    rows = [(f"{lang} copied {k % 3}", lang) for k in range(600) for lang in "xy"] + [(f"z text {k}", "z") for k in range(600)]
+    segments, labels, languages = training_segments(spark.createDataFrame(rows, "text string, lang string"), documents=50)
+    assert languages == ["x", "y", "z"] and np.bincount(labels)[:2].tolist() == [3, 3]
+    assert 20 < np.bincount(labels)[2] < 100
+
+
 def test_benchmark_leaks_whole_and_edited(spark, docs_of, odd_rows):
     rnd = random.Random(8)
     items = [words(rnd, 40, 3000) for _ in range(20)]
