@@ -219,6 +219,16 @@ def test_benchmark_leaks_whole_and_edited(spark, docs_of, odd_rows):
     assert benchmark_leaks(docs_of(rows), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_of_more_items_than_dimensions(spark, docs_of):
+    rnd = random.Random(11)
+    common = [words(rnd, 40, 10**6) for _ in range(30)]  # eight items of each outweigh the others in a single space
+    others = [words(rnd, 40, 10**6) for _ in range(10)]
+    docs = docs_of([(k, " ".join([*rnd.sample(common, 2), item, *rnd.sample(common, 2)])) for k, item in enumerate(others)])
+    benchmark = spark.createDataFrame([*enumerate(others + [f"{text} {k}" for text in common for k in range(8)])], "item_id long, text string")
+    found = benchmark_leaks(docs, benchmark, rank=20).filter("item_id < 10").collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(10)]
+
+
 def test_web_archive_round_trip(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<title>T</title><p>caf\xe9 &amp; <b>bar</b></p><script>x</script><a href='/y'>z</a>"
     source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/b", "WARC-Payload-Digest": "sha1:ABC"}
