@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import one_of_each_group, without_benchmark_items
 from fareline.llm.benchmark_leaks import benchmark_leaks
 from fareline.llm.exact_dedup import mark_copies
 from fareline.llm.groups import linked_groups
@@ -229,6 +229,15 @@ def test_benchmark_leaks_of_more_items_than_dimensions(spark, docs_of):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(10)]
 
 
+def test_pipeline_drops_leaking_rows_alone(spark, docs_of, tmp_path):
+    rnd = random.Random(12)
+    item, clean = words(rnd, 40, 3000), [words(rnd, 90, 3000) for _ in range(3)]
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs_of([(None, f"{clean[0]} {item}"), (None, clean[0]), (7, f"{clean[1]} {item}"), (7, clean[1]), (8, clean[2])])
+    left = without_benchmark_items(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(None, clean[0]), (7, clean[1]), (8, clean[2])])
+
+
 def test_web_archive_round_trip(spark):
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<title>T</title><p>caf\xe9 &amp; <b>bar</b></p><script>x</script><a href='/y'>z</a>"
     source = {"WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "http://a.example/b", "WARC-Payload-Digest": "sha1:ABC"}
