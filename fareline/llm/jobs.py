@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.benchmark_leaks import benchmark_leaks
+from fareline.llm.best_fit import pack_best_fit
 from fareline.llm.exact_dedup import mark_copies
 from fareline.llm.language import identify, learn_languages
 from fareline.llm.line_dedup import drop_frequent_lines
+from fareline.llm.manifest import FIELDS, folded, digest, leaf_digest, merkle_manifest, siblings
 from fareline.llm.near_dedup import near_duplicates
-from fareline.llm.packing import pack, token_pieces
+from fareline.llm.packing import SEQUENCE_TOKENS, pack, token_pieces
 from fareline.llm.sharding import shard_documents
 from fareline.llm.tables import read, stored, text_or_empty
 from fareline.llm.token_counts import length_histogram, token_lengths
 from fareline.llm.toxicity import learn_toxicity, score_toxicity
+from fareline.llm.vector_codes import codebooks_digest, compress_vectors
 
 SHARDS = 8
 
@@ -93,3 +96,39 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, and where."""
     return benchmark_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in a Merkle tree over all of them, and whether
+    its proof still leads to the root. To show that tampering is found, the
+    documents whose id has an even checksum lose their line breaks first."""
+    docs = read(spark, folder, "documents")
+    altered = {"text": F.replace(docs["text"], F.lit("\n"), F.lit(""))}
+    tampered = F.crc32(docs["doc_id"].cast("string").cast("binary")) % 2 == 0
+    leaves = docs.select(
+        "doc_id", "source", leaf_digest([docs[c] for c in FIELDS]).alias("leaf"),
+        F.when(tampered, leaf_digest([altered.get(c, docs[c]) for c in FIELDS])).alias("altered_leaf"),
+    )
+    proofs = merkle_manifest(leaves, "source", ["doc_id"])
+    folded_root = folded(F.col("path"), F.coalesce("altered_leaf", "leaf"))
+    checked = proofs.select("doc_id", "leaf", "subroot", "root", digest(siblings(F.col("path"))).alias("proof_sha256"), folded_root.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for every embedding, how far it is off, and how far
+    those of the same label are off together."""
+    rows, codebooks = compress_vectors(read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    rows = stored(rows, "vector-codes")
+    # stored, so that Spark knows the table's size and broadcasts it only if small
+    of_label = stored(rows.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of_label")
+    joined = rows.join(of_label, rows["label"].eqNullSafe(of_label["of_label"]))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def whole_documents_packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in sequences of 2048 tokens when only longer ones
+    are cut, with a checksum of each piece's token ids in place of the ids."""
+    pieces = token_pieces(read(spark, folder, "documents"), tokenizer_definition(), end_id=0)
+    number = (F.col("start") / SEQUENCE_TOKENS).cast("int").alias("piece")
+    return pack_best_fit(stored(pieces.select("doc_id", number, "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"))

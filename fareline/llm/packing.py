@@ -30,9 +30,14 @@ PLACEMENTS = "length long, first_rank long, last_rank long, first_sequence long,
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, max_tokens: int = SEQUENCE_TOKENS, cached_words: int = CACHED_WORDS, keep_encoder: bool = True
+    docs: DataFrame,
+    tokenizer: str,
+    max_tokens: int = SEQUENCE_TOKENS,
+    cached_words: int = CACHED_WORDS,
+    keep_encoder: bool = True,
+    end_id: int = END_OF_DOCUMENT,
 ) -> DataFrame:
-    """Every document's token ids, closed by an end id and cut into pieces of
+    """Every document's token ids, closed by ``end_id`` and cut into pieces of
     ``max_tokens`` with a shorter rest at the end.
 
     ``tokenizer`` is the text of a tokenizer definition. Each piece has its
@@ -45,7 +50,7 @@ def token_pieces(
     for their next tasks, which saves time; without, each task frees them, which
     leaves more memory to whatever the workers do later.
     """
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    end = np.array([end_id], "<u4").tobytes()
     step = 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
