@@ -54,7 +54,8 @@ def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     position is its place in its part and the sizes of the parts before."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["tree", *order]
-    in_order = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    # stored first, as the sort reads its input twice
+    in_order = stored(rows, "leaves").repartitionByRange(parts, *keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
     in_order = stored(in_order.withColumn("_part", F.shiftright("_row", 33)), "ordered-leaves")
     sizes = in_order.groupBy("tree", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     tree = Window.partitionBy("tree")
