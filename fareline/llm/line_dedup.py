@@ -28,7 +28,7 @@ MIN_CHARACTERS = 1
 
 DOCUMENT = ["doc_id", "text_key"]
 LINES = "doc_id long, text_key long, high long, low long, position int"
-FOUND = "doc_id long, text_key long, high long, low long, position int, state string"
+FOUND = "doc_id long, text_key long, high long, low long, position int, leads boolean, state string"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -74,8 +74,19 @@ def _changes(rows: pa.Table, columns: list[str]) -> np.ndarray:
     return changed
 
 
+def _same_document(rows: pa.Table, others: np.ndarray) -> np.ndarray:
+    """Whether each row has the document of the row whose number is given."""
+    same = np.ones(rows.num_rows, bool)
+    for name in DOCUMENT:
+        column = rows.column(name)
+        values, missing = pc.fill_null(column, 0).to_numpy(), column.is_null().to_numpy()
+        same &= (values == values[others]) & (missing == missing[others])
+    return same
+
+
 def _frequent_lines(min_documents: int):
-    """Streams through sorted line hashes and returns the lines to drop.
+    """Streams through sorted line hashes and returns the lines to drop; ``leads``
+    marks those in the first document that the task has for a line.
 
     A line's rows are held back only until ``min_documents`` documents have been
     seen. The first and last line of a task's part may go on in other parts:
@@ -87,8 +98,9 @@ def _frequent_lines(min_documents: int):
         held: pa.Table | None = None  # rows of the last line so far, or one row of it once it is known as frequent
         known, first_part = False, True
 
-        def found(rows: pa.Table, state: str) -> list[pa.RecordBatch]:
-            return rows.append_column("state", pa.array([state] * rows.num_rows, pa.string())).combine_chunks().to_batches()
+        def found(rows: pa.Table, leads: pa.Array, state: str) -> list[pa.RecordBatch]:
+            rows = rows.append_column("leads", leads).append_column("state", pa.array([state] * rows.num_rows, pa.string()))
+            return rows.combine_chunks().to_batches()
 
         for batch in batches:
             if not batch.num_rows:
@@ -104,17 +116,20 @@ def _frequent_lines(min_documents: int):
             frequent[0] |= known
             edge = np.zeros(len(starts), bool)
             edge[0], edge[-1] = first_part, True
+            lead = pa.array(_same_document(rows, starts[line]))
             drop = frequent[line]
             if known:
                 drop[:carried] = False  # returned before
-            yield from found(rows.filter(pa.array(drop)), "drop")
+            yield from found(rows.filter(pa.array(drop)), lead.filter(pa.array(drop)), "drop")
             if first_part and len(starts) > 1:
-                yield from found(rows.slice(0, 1) if frequent[0] else rows.slice(0, starts[1]), "frequent" if frequent[0] else "open")
+                first = 1 if frequent[0] else starts[1]
+                yield from found(rows.slice(0, first), lead.slice(0, first), "frequent" if frequent[0] else "open")
                 first_part = False
             known = bool(frequent[-1])
             held = rows.slice(starts[-1], 1 if known else None)
         if held is not None:
-            yield from found(held, "frequent" if known else "open")
+            lead = _same_document(held, np.zeros(held.num_rows, int))
+            yield from found(held, pa.array(lead), "frequent" if known else "open")
 
     return stream
 
@@ -129,7 +144,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_charac
     agree in ``doc_id`` and text are one document.
     """
     lines = stored(line_hashes(docs, min_characters), "line-hashes")
-    order = ["high", "low", *DOCUMENT, "position"]
+    order = ["high", "low", F.asc_nulls_last("doc_id"), "text_key", "position"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = stored(
         lines.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_frequent_lines(min_documents), FOUND), "frequent-lines"
@@ -138,12 +153,15 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_charac
         F.max(F.col("state") == "frequent").alias("known"), F.countDistinct(F.struct(*DOCUMENT)).alias("documents")
     )
     settled = across.filter(F.col("known") | (F.col("documents") >= min_documents)).select("high", "low")
-    columns = ["high", "low", *DOCUMENT, "position"]
+    columns = ["high", "low", *DOCUMENT, "position", "leads"]
     dropped = found.filter("state = 'drop'").select(columns).union(found.filter("state = 'open'").join(settled, ["high", "low"]).select(columns))
     if keep_first:
+        # a line's first document is one that leads in some task, so only those rows meet
         document = F.struct(F.col("doc_id").isNull().alias("unknown"), *DOCUMENT)
-        firsts = dropped.groupBy("high", "low").agg(F.min(document).alias("first"))
-        dropped = dropped.join(firsts, ["high", "low"]).filter(document != F.col("first"))
+        leading = dropped.filter("leads")
+        firsts = leading.groupBy("high", "low").agg(F.min(document).alias("first"))
+        later = leading.join(firsts, ["high", "low"]).filter(document != F.col("first")).select(columns)
+        dropped = dropped.filter("not leads").union(later)
 
     @F.pandas_udf("binary")
     def bitmap(positions: pd.Series) -> pd.Series:
