@@ -469,21 +469,27 @@ def layer_tables(spark: SparkSession, tables_dir: str, year: int = YEAR, store_r
     return refresh.table_lifecycle(store_for(spark, store_root), staged(spark, tables_dir), year)
 
 
-def query_layers(spark: SparkSession, tables_dir: str, sql: str | None = None, args: dict | None = None) -> DataFrame:
-    """Run SQL over the input tables and the layers built from them.
+def query_layers(
+    spark: SparkSession, tables_dir: str, sql: str | None = None, args: dict | None = None, year: int = YEAR, store_root: str | None = None
+) -> DataFrame:
+    """Run SQL over the input tables and the stored layers.
 
     Temporary views carry their names: ``trip_records``, ``staged_trips``,
     ``resent_trip_records`` and ``run_ledger``, and the layers ``staging``,
-    ``raw``, ``silver``, ``gold`` and ``ledger``. Without ``sql`` it reports, per
-    source month of the year, the delivered, staged and successfully recorded
-    loads, a quick reconciliation."""
-    views = {name: table(spark, tables_dir, name) for name in ("trip_records", "staged_trips", "resent_trip_records", "run_ledger")}
-    raw = cleaning.raw_year(views["staged_trips"], YEAR)
-    silver = cleaning.silver_trips(raw)
-    views |= {"staging": views["staged_trips"], "raw": raw, "silver": silver, "gold": summaries.gold_summary(silver), "ledger": views["run_ledger"]}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(sql or LOAD_RECONCILIATION_SQL, args=args)
+    ``raw``, ``silver``, ``rejected``, ``gold`` and ``ledger``. A store without a
+    gold table is built from the staged rows first; with ``store_root``, later
+    queries read the same layers. Without ``sql`` it reports, per source month of
+    the year, the delivered, staged and successfully recorded loads, a quick
+    reconciliation."""
+    d = tables_dir.rstrip("/")
+    store = store_for(spark, store_root, staging=f"{d}/staged_trips.parquet", ledger=f"{d}/run_ledger.parquet")
+    if not store.exists("gold"):
+        refresh.rebuild_raw(store, year)
+        refresh.rebuild_silver(store, year)
+        refresh.rebuild_gold(store)
+    for name in ("trip_records", "staged_trips", "resent_trip_records", "run_ledger"):
+        table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return store.sql(sql or LOAD_RECONCILIATION_SQL, args)
 
 
 # Per delivered month of the year: rows delivered, rows staged, and whether a

@@ -194,3 +194,40 @@ def ledger_row(
         error_message or "",
     )
     return spark.createDataFrame([row], LEDGER_SCHEMA)
+
+
+def failure_incidents(ledger: DataFrame) -> DataFrame:
+    """Every unbroken series of failed runs of each pipeline: its first and last
+    failure, its runs, the next moment at which one got through (NULL while none
+    has), and the different first lines of the errors.
+
+    Repeated ledger rows count once. Runs of the same second are one moment, which
+    failed only if all of them did. The ledger is grouped to one row a moment
+    before a pipeline's moments are put in order."""
+    message = F.col("error_message")
+    moments = (
+        ledger.distinct()
+        .groupBy("pipeline_name", "run_timestamp")
+        .agg(
+            F.bool_and(F.col("status") == FAILED).alias("failed"),
+            F.count(F.lit(1)).alias("runs"),
+            F.collect_set(F.when(message != "", F.substring_index(message, "\n", 1))).alias("errors"),
+        )
+    )
+    in_order = Window.partitionBy("pipeline_name").orderBy("run_timestamp")
+    # moments of one outage have the same number of successes before them
+    series = moments.withColumn("successes", F.sum(F.when(F.col("failed"), 0).otherwise(1)).over(in_order)).withColumn(
+        "next_moment", F.lead("run_timestamp").over(in_order)
+    )
+    return (
+        series.where("failed")
+        .groupBy("pipeline_name", "successes")
+        .agg(
+            F.min("run_timestamp").alias("started_at"),
+            F.max("run_timestamp").alias("last_failure_at"),
+            F.sum("runs").alias("failed_runs"),
+            F.max_by("next_moment", "run_timestamp").alias("resolved_at"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
+        )
+        .drop("successes")
+    )

@@ -88,6 +88,14 @@ def append_month(store: TripStore, year: int, month: int) -> int:
     return store.write("raw", period_slice(store.read("staging"), year, month).select(*TRIP_COLUMNS), "append")
 
 
+def build_layers(store: TripStore, staging: DataFrame, year: int) -> None:
+    """Store staging and every layer that follows from it."""
+    store.write("staging", staging, "replace")
+    rebuild_raw(store, year)
+    rebuild_silver(store, year)
+    rebuild_gold(store)
+
+
 BOOTSTRAP_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 
 

@@ -33,8 +33,9 @@ from fareline.operators.ledger import (
 )
 from fareline.functions.labels import FULL_YEAR
 from fareline.plans.ingest import ingest_month, ingest_year
-from fareline.plans.refresh import rebuild_gold, rebuild_silver, refresh_raw, refresh_raw_delta
+from fareline.plans.refresh import rebuild_gold, rebuild_raw, rebuild_silver, refresh_raw, refresh_raw_delta
 from fareline.schemas import LEDGER_SCHEMA
+from fareline.sources.deliveries import MissingMonthError, file_name, monthly_files, read_monthly_files, tag_provenance
 from fareline.tables.store import TripStore
 
 
@@ -86,6 +87,30 @@ def full_refresh(store: TripStore, deliveries: DataFrame, year: int = 2024, cloc
     return RunOutcome(True, _record(store, FULL_REFRESH, status, total if total > 0 else 0, year, None, started, None, clock))
 
 
+def rebuild_from_files(store: TripStore, folder: str, year: int = 2024, clock=None) -> RunOutcome:
+    """Rebuild every layer from the delivered files under ``folder`` alone, as after
+    losing the staging table, and record the run like a full refresh.
+
+    Staging, raw, silver and gold are replaced whole, so a rerun gives the same
+    tables. Rows are staged as often as they were delivered; a re-sent file stands
+    for the whole first one, even with as many rows. A month of ``year`` without a
+    file fails the run before anything is written."""
+    started = time.monotonic()
+    try:
+        files = monthly_files(store.spark, folder)
+        missing = [file_name(year, m) for m in range(1, 13) if file_name(year, m) not in files]
+        if missing:
+            raise MissingMonthError(f"no delivered file {', '.join(missing)}")
+        deliveries = read_monthly_files(store.spark, folder, year)
+        store.write("staging", tag_provenance(deliveries, clock() if clock else None), "replace")
+        total = rebuild_raw(store, year)
+        rebuild_silver(store, year)
+        rebuild_gold(store)
+    except Exception as exc:  # recorded in the ledger and reported to the caller
+        return RunOutcome(False, _record(store, FULL_REFRESH, FAILED, 0, year, None, started, str(exc), clock))
+    return RunOutcome(True, _record(store, FULL_REFRESH, SUCCESS if total else SKIPPED, total, year, None, started, None, clock))
+
+
 def incremental_run(
     store: TripStore,
     deliveries: DataFrame,

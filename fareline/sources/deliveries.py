@@ -15,6 +15,7 @@ the library works on that DataFrame and never on files one by one.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,30 +39,40 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_monthly_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered file under ``folder``, conformed and tagged with its name.
+def monthly_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of every monthly file under ``folder``, by file name.
+
+    Files lie in the folder itself or in subfolders, one for each delivery. A file
+    may be a folder of part files, also one that Spark named by partition. Where
+    deliveries have a file of the same name, the one whose subfolder comes last
+    counts, so subfolders named by date let a re-sent file replace the first."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, str] = {}
+    deliveries = []
+    for status in fs.listStatus(jvm_path(folder)):
+        path = status.getPath()
+        if name := re.search(FILE_NAME_PATTERN, path.getName()):
+            found[name[0]] = path.toString()
+        elif status.isDirectory() and not path.getName().startswith(("_", ".")):
+            deliveries.append(path.toString())
+    for delivery in sorted(deliveries):
+        found |= monthly_files(spark, delivery)
+    return found
+
+
+def read_monthly_files(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+    """The rows of every monthly file under ``folder`` (of ``year`` alone where it
+    is given), conformed and tagged with the file's name.
 
     Files from different exporters may disagree on physical types, which a
     single Parquet read cannot reconcile, so each file is read and fitted on
     its own and the results are stacked; the listing is only file names."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(
-        str(st.getPath().getName())
-        for st in fs.listStatus(jvm_path)
-        if not str(st.getPath().getName()).startswith(("_", "."))
-    )
-    parts = []
-    for name in names:
-        df = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/{name}")
-        df = df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 0))
-        parts.append(conform_schema(df))
-    if not parts:
-        empty = StructType(TRIP_SCHEMA.fields + [StructField("source_file", StringType())])
-        return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    paths = monthly_files(spark, folder)
+    out = spark.createDataFrame([], StructType(TRIP_SCHEMA.fields + [StructField("source_file", StringType())]))
+    for name in sorted(paths):
+        if year is None or int(re.search(FILE_NAME_PATTERN, name)[1]) == year:
+            out = out.unionByName(conform_schema(spark.read.parquet(paths[name])).withColumn("source_file", F.lit(name)))
     return out
 
 

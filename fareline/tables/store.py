@@ -104,6 +104,14 @@ class TripStore:
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
+    def sql(self, query: str, args: dict | None = None) -> DataFrame:
+        """Run SQL that names the stored tables: ``staging``, ``raw``, ``silver``,
+        ``rejected``, ``gold`` and ``ledger``. Each is a temporary view of the
+        session from then on; missing tables are empty."""
+        for name in LAYERS:
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query, args=args)
+
     # -- writing ---------------------------------------------------------
     def _prepare(self, name: str, df: DataFrame, load: str | None = None) -> DataFrame:
         """The layer's columns, with rows of a partition brought together in
