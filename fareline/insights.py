@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import _SILVER_CTE, GOLD_SUMMARY_SQL, REJECTED_TRIPS_SQL, YEAR, delivered, resent, run_ledger, silver_from_deliveries, staged, store_for, table
-from fareline.operators import audit, fares, ledger, traffic
+from fareline.operators import audit, demand, fares, ledger, reconcile, release, traffic
 from fareline.plans import refresh
 from fareline.sources.deliveries import tag_provenance
 
@@ -199,3 +199,33 @@ def _range_sql(delivery: str, name: str) -> str:
 
 
 RANGE_REPORT_SQL = _range_sql("first", "trip_records") + " UNION ALL " + _range_sql("resent", "resent_trip_records")
+
+
+def vehicles_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free vehicles that each zone needs at the start of each day."""
+    return traffic.vehicles_needed(silver_from_deliveries(spark, tables_dir))
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How differently each file's values are spread from those of the file before."""
+    return audit.delivery_drift(table(spark, tables_dir, "trip_records"))
+
+
+def fare_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose charged total a re-sent file corrected."""
+    return reconcile.fare_corrections(delivered(spark, tables_dir), resent(spark, tables_dir))
+
+
+def public_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year's trips in groups of ten or more, as detailed as that allows."""
+    return release.public_release(silver_from_deliveries(spark, tables_dir))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, month: int = 12) -> DataFrame:
+    """Expected pickups of every zone in every hour of a month."""
+    return demand.demand_forecast(silver_from_deliveries(spark, tables_dir), YEAR, month)
+
+
+def shift_takings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a shift of ten trips brings in by the zone it starts in."""
+    return demand.shift_takings(silver_from_deliveries(spark, tables_dir))

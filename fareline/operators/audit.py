@@ -107,3 +107,55 @@ def range_report(delivery: DataFrame) -> DataFrame:
 
     per_file = named.groupBy("source_file").agg(F.array(*map(counts, TRIP_COLUMNS)).alias("columns"))
     return per_file.select("source_file", F.inline("columns"))
+
+
+def delivery_drift(deliveries: DataFrame) -> DataFrame:
+    """Per delivered file but the first, and trip column but the times: the share of
+    missing values in it and in the file before it, and the largest difference
+    between the two files' cumulative distributions (0 to 1; NULL without values).
+
+    Equal values are counted first, so what is sorted are the different values of a
+    column, whatever the number of trips."""
+    columns = [c for c in TRIP_COLUMNS if c not in (PICKUP, DROPOFF)]
+    types = {f.name.lower(): f for f in deliveries.schema.fields}
+
+    def value(name: str) -> Column:
+        field = types[name.lower()]
+        c = F.col(f"`{field.name}`")
+        number = c.cast("double") if isinstance(field.dataType, NumericType) else F.lit(None).cast("double")
+        text = F.lit(None).cast("string") if isinstance(field.dataType, NumericType) else c
+        return F.struct(F.lit(name).alias("column_name"), F.nanvl(number, F.lit(None)).alias("number"), text.alias("text"))
+
+    counted = (
+        deliveries.select("source_file", F.explode(F.array(*map(value, columns))).alias("v"))
+        .groupBy("source_file", "v.column_name", "v.number", "v.text")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    files = deliveries.select("source_file").distinct()
+    in_order = Window.orderBy("source_file")  # a row per file
+    files = files.select("source_file", F.lag("source_file").over(in_order).isNotNull().alias("follows"), F.lead("source_file").over(in_order).alias("next_file"))
+    # a file's counts take part in two comparisons: its own and the next file's
+    own, other = F.when(F.col("follows"), F.col("source_file")), F.col("next_file")
+    sides = F.explode(F.array(F.struct(own.alias("file"), F.lit(1).alias("now")), F.struct(other.alias("file"), F.lit(0).alias("now"))))
+    compared = (
+        counted.join(files, "source_file")
+        .select("column_name", "number", "text", "n", sides.alias("s"))
+        .where("s.file is not null")
+        .groupBy(F.col("s.file").alias("source_file"), "column_name", "number", "text")
+        .agg(F.sum(F.col("n") * F.col("s.now")).alias("now"), F.sum(F.col("n") * (1 - F.col("s.now"))).alias("before"))
+    )
+    given = F.col("number").isNotNull() | F.col("text").isNotNull()
+    pair = Window.partitionBy("source_file", "column_name")
+    up_to = pair.orderBy("number", "text")
+
+    def share_up_to(side: str) -> Column:
+        values = F.when(given, F.col(side)).otherwise(0)
+        return F.try_divide(F.sum(values).over(up_to), F.sum(values).over(pair))
+
+    def missing_share(side: str) -> Column:
+        return F.sum(F.when(given, 0).otherwise(F.col(side))) / F.sum(side)
+
+    gaps = compared.withColumn("gap", F.abs(share_up_to("now") - share_up_to("before")))
+    return gaps.groupBy("source_file", "column_name").agg(
+        missing_share("now").alias("missing_share"), missing_share("before").alias("missing_share_before"), F.max("gap").alias("drift")
+    )

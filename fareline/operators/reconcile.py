@@ -24,12 +24,12 @@ into a broadcast join when a side turns out small at run time).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import in_period
+from fareline.functions.columns import cents, in_period
 from fareline.operators.profiling import boundary_rows
-from fareline.schemas import DROPOFF, MATCH_COLUMNS, PICKUP
+from fareline.schemas import DROPOFF, MATCH_COLUMNS, MONEY_COLUMNS, PICKUP, TRIP_COLUMNS
 
 TOLERANCE = 0.01
 MILLION = 1_000_000
@@ -208,3 +208,33 @@ def resent_diff(first: DataFrame, resent: DataFrame, tolerance: float = TOLERANC
         .cast("long")
         .alias("withdrawn_rows"),
     )
+
+
+#: What makes rows of two deliveries the same trip when money is in question.
+TRIP_KEY = [c for c in TRIP_COLUMNS if c not in MONEY_COLUMNS]
+
+
+def fare_corrections(first: DataFrame, resent: DataFrame) -> DataFrame:
+    """Trips whose total a re-sent file corrected, with the total before and after.
+
+    Both deliveries have staging types and ``source_file``. Of a trip's rows, those
+    with the same total on both sides cancel one for one; the rest pair up in order
+    of their totals, and rows left over on one side are no corrections. Rows with
+    equal totals are counted, not listed, until they are paired, so a trip repeated
+    any number of times stays small."""
+    key = ["source_file", *TRIP_KEY]
+    files = resent.select("source_file").distinct()
+    sides = first.join(files, "source_file", "left_semi").withColumn("n", F.lit(1)).unionByName(resent.withColumn("n", F.lit(-1)))
+    totals = sides.where("total_amount is not null").groupBy(*key, cents("total_amount").alias("total_c")).agg(F.sum("n").alias("n")).where("n != 0")
+    was_first, rows = F.col("n") > 0, F.abs("n")
+    trip = Window.partitionBy(*key)
+    below = F.sum(rows).over(Window.partitionBy(*key, was_first).orderBy("total_c")) - rows
+    pairs = F.least(F.sum(F.when(was_first, rows).otherwise(0)).over(trip), F.sum(F.when(was_first, 0).otherwise(rows)).over(trip))
+    placed = totals.select("*", below.alias("below"), pairs.alias("pairs")).where("below < pairs")
+    place = F.explode(F.sequence("below", F.least(F.col("below") + rows, F.col("pairs")) - 1)).alias("place")
+    return (
+        placed.select(*key, "n", "total_c", place)
+        .groupBy(*key, "place")
+        .agg((F.max(F.when(was_first, F.col("total_c"))) / 100.0).alias("total_before"), (F.max(F.when(~was_first, F.col("total_c"))) / 100.0).alias("total_after"))
+        .drop("place")
+    )

@@ -96,3 +96,31 @@ def travel_times(silver: DataFrame) -> DataFrame:
         smallest("distance", HALF).alias("median_distance"),
         smallest("total", HALF).alias("median_total"),
     )
+
+
+def vehicles_needed(silver: DataFrame) -> DataFrame:
+    """Per date and zone with a pickup or dropoff: both counts, the fewest free
+    vehicles at the start of the day with which every pickup finds one, and those
+    left at its end.
+
+    A vehicle that is freed serves a pickup of the same second, so a zone's balance
+    is taken per second; its lowest point of the day is what the start must make up
+    for."""
+    ends = [("PULocationID", "pickup_datetime", 1, 0), ("DOLocationID", "dropoff_datetime", 0, 1)]
+    either = F.explode(
+        F.array(*[F.struct(F.col(z).alias("zone"), F.col(t).alias("at"), F.lit(p).alias("pickups"), F.lit(d).alias("dropoffs")) for z, t, p, d in ends])
+    )
+    seconds = (
+        silver.select(either.alias("e"))
+        .where("e.zone is not null")
+        .groupBy(F.to_date("e.at").alias("trip_date"), "e.zone", "e.at")
+        .agg(F.sum("e.pickups").alias("pickups"), F.sum("e.dropoffs").alias("dropoffs"))
+    )
+    in_day = Window.partitionBy("trip_date", "zone").orderBy("at")
+    balance = F.sum(F.col("dropoffs") - F.col("pickups")).over(in_day)
+    days = (
+        seconds.withColumn("balance", balance)
+        .groupBy("trip_date", "zone")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.greatest(-F.min("balance"), F.lit(0)).alias("needed_at_start"))
+    )
+    return days.withColumn("left_at_end", F.col("needed_at_start") + F.col("dropoffs") - F.col("pickups"))

@@ -61,6 +61,14 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/fareline-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a fresh scratch folder and read them back, for results that
+    several later steps use."""
+    path = f"{scratch_root(rows.sparkSession)}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class TripStore:
     """Layer tables under ``root`` (any Hadoop-compatible path).
 
