@@ -48,8 +48,8 @@ def resend_impact(first: DataFrame, resent: DataFrame, year: int = DEFAULT_YEAR)
     so equal figures are equal to the last digit whatever the order of summation.
     The two gold tables are stacked and grouped, which joins rows with NULL keys
     too."""
-    files = resent.select("source_file").distinct()
-    after = first.join(files, "source_file", "left_anti").unionByName(resent)
+    files = resent.select("source_file").distinct()  # a name for each month
+    after = first.join(F.broadcast(files), "source_file", "left_anti").unionByName(resent)
     sides = []
     for side, deliveries in (("before", first), ("after", after)):
         gold = gold_summary(silver_trips(raw_year(deliveries, year), year))

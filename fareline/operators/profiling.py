@@ -81,7 +81,7 @@ def file_profile(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def boundary_rows(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def boundary_rows(deliveries: DataFrame, columns: list[str] | None = None, pickups: DataFrame | None = None) -> DataFrame:
     """Per delivered file, its whole row with the earliest and with the latest pickup.
 
     NULL pickups are ignored; ties on the pickup go to the smallest (for the
@@ -89,11 +89,12 @@ def boundary_rows(deliveries: DataFrame, columns: list[str] | None = None) -> Da
     deterministic. Output: ``source_file``, ``boundary`` and the columns.
 
     The first and last pickup of each file are found first and sent to every
-    task, so only the rows at those times are sorted and shuffled."""
+    task, so only the rows at those times are sorted and shuffled. Where they are
+    known already, ``pickups`` has them as ``source_file``, ``_first``, ``_last``."""
     columns = columns or TRIP_COLUMNS
     ordered = [PICKUP] + [c for c in columns if c != PICKUP]
     row = F.struct(*[F.col(c) for c in ordered])
-    pickups = deliveries.groupBy("source_file").agg(F.min(PICKUP).alias("_first"), F.max(PICKUP).alias("_last"))
+    pickups = pickups or deliveries.groupBy("source_file").agg(F.min(PICKUP).alias("_first"), F.max(PICKUP).alias("_last"))
     ends = (
         deliveries.join(F.broadcast(pickups), "source_file")
         .where((F.col(PICKUP) == F.col("_first")) | (F.col(PICKUP) == F.col("_last")))

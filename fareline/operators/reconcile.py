@@ -184,7 +184,8 @@ def resent_diff(first: DataFrame, resent: DataFrame, tolerance: float = TOLERANC
     is kept when it matches some first-delivery row of the same file; a
     first-delivery row is withdrawn when no re-sent row matches it."""
     files = resent.select("source_file").distinct()
-    first = first.join(files, "source_file", "left_semi")
+    # there is a name for each month, so the first deliveries are filtered where they lie
+    first = first.join(F.broadcast(files), "source_file", "left_semi")
     key = ["source_file"]
     pairs = matched_pairs(resent, first, tolerance, key)
     kept_vals = pairs.select(*key, *MATCH_COLUMNS).distinct().withColumn("hit", F.lit(1))
@@ -223,8 +224,8 @@ def fare_corrections(first: DataFrame, resent: DataFrame) -> DataFrame:
     equal totals are counted, not listed, until they are paired, so a trip repeated
     any number of times stays small."""
     key = ["source_file", *TRIP_KEY]
-    files = resent.select("source_file").distinct()
-    sides = first.join(files, "source_file", "left_semi").withColumn("n", F.lit(1)).unionByName(resent.withColumn("n", F.lit(-1)))
+    files = resent.select("source_file").distinct()  # a name for each month
+    sides = first.join(F.broadcast(files), "source_file", "left_semi").withColumn("n", F.lit(1)).unionByName(resent.withColumn("n", F.lit(-1)))
     totals = sides.where("total_amount is not null").groupBy(*key, cents("total_amount").alias("total_c")).agg(F.sum("n").alias("n")).where("n != 0")
     was_first, rows = F.col("n") > 0, F.abs("n")
     trip = Window.partitionBy(*key)

@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareline.operators.profiling import boundary_rows
 from fareline.operators.reconcile import TOLERANCE, end_row_matches
-from fareline.schemas import MATCH_COLUMNS
+from fareline.schemas import MATCH_COLUMNS, PICKUP
 from fareline.sources.deliveries import MissingMonthError, file_name, tag_provenance
 from fareline.tables.store import TripStore
 
@@ -52,19 +52,22 @@ def plan_loads(
 ) -> list[MonthPlan]:
     """Decide, month by month in order, which files are already staged.
 
-    Two passes: one aggregate over the month files gives each file's row
-    count and its two end rows (at most two rows per month reach the
-    driver), and one matching pass over staging and the month files finds
+    One aggregate over the month files gives each file's row count and its first
+    and last pickup, a filter on these its two end rows (at most two rows per month
+    reach the driver), and one matching pass over staging and the month files finds
     where each end row is present."""
     names = {file_name(year, m): m for m in months}
     files = deliveries.where(F.col("source_file").isin(list(names)))
     spark = deliveries.sparkSession
-    sizes = {r["source_file"]: int(r["count"]) for r in files.groupBy("source_file").count().collect()}
+    sums = files.groupBy("source_file").agg(F.min(PICKUP).alias("_first"), F.max(PICKUP).alias("_last"), F.count(F.lit(1)).alias("rows"))
+    found_files = sums.collect()
+    sizes = {r["source_file"]: int(r["rows"]) for r in found_files}
     missing = [n for n in names if n not in sizes]
     if missing:
         raise MissingMonthError(f"no delivered file {', '.join(sorted(missing))}")
 
-    end_rows = [tuple(r) for r in boundary_rows(files, MATCH_COLUMNS).collect()]
+    pickups = spark.createDataFrame(found_files, sums.schema).drop("rows")
+    end_rows = [tuple(r) for r in boundary_rows(files, MATCH_COLUMNS, pickups).collect()]
     found: dict[tuple[str, str], set] = {}
     if end_rows:
         schema = StructType(

@@ -86,10 +86,18 @@ class TripStore:
         return self.paths.get(name, f"{self.root}/{name}")
 
     def _fs_path(self, name: str):
+        return self._located(self.path(name))
+
+    def _located(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _delete(self, scratch: str) -> None:
+        """Remove a scratch folder that this store has just written."""
+        fs, p = self._located(scratch)
+        fs.delete(p, True)
+
     def exists(self, name: str) -> bool:
         fs, p = self._fs_path(name)
         return bool(fs.exists(p))
@@ -168,19 +176,28 @@ class TripStore:
         return int(obs.get["rows"])
 
     def replace_partitions(self, name: str, df: DataFrame) -> int:
-        """Replace only the partitions that ``df`` has rows for; others stay untouched."""
+        """Replace only the partitions that ``df`` has rows for; others stay untouched.
+
+        The rows are first written once, by partition, so that ``df`` is worked out
+        a single time and each partition then reads its own rows alone."""
         layer = LAYERS[name]
         if not layer.partition_by:
             raise ValueError(f"{name} is not partitioned")
         first, *rest = layer.partition_by
-        data = self._prepare(name, df)
+        copied = self._prepare(name, df)
+        scratch = f"{scratch_root(self.spark)}/{name}"
+        copied.write.partitionBy(first).parquet(scratch)
+        data = self.spark.read.schema(copied.schema).parquet(scratch)
         rows = 0
         for value in sorted(row[0] for row in data.select(first).distinct().collect()):
             obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-            part = data.where(F.col(first) == value).drop(first).observe(obs, F.count(F.lit(1)).alias("rows"))
-            part.write.mode("overwrite").partitionBy(*rest).parquet(f"{self.path(name)}/{first}={value}")
+            part = data.where(F.col(first) == value).observe(obs, F.count(F.lit(1)).alias("rows"))
+            if layer.sort_within:
+                part = part.sortWithinPartitions(*layer.sort_within)
+            part.drop(first).write.mode("overwrite").partitionBy(*rest).parquet(f"{self.path(name)}/{first}={value}")
             rows += int(obs.get["rows"])
         self._written.add(name)
+        self._delete(scratch)
         return rows
 
     def create_if_missing(self, name: str) -> bool:
