@@ -26,6 +26,7 @@ WORD = re.compile(r"[^\W\d_]+")
 SAMPLE_DOCUMENTS = 4000
 #: Words enter the model when this many standard errors tie them to the label.
 WORD_EVIDENCE = 5.0
+#: The model knows at most this many words, those most tied to the label.
 MAX_WORDS = 2000
 OFFENDING = 0.5
 
@@ -89,7 +90,7 @@ def fit(bags: list[list[list[int]]], labels: np.ndarray, vocabulary: list[str],
 def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """A model fitted to up to about ``documents`` different texts of each label,
     which weigh as much as all of that label. Rows without a label or text are
-    left out."""
+    left out. The ``MAX_WORDS`` words most tied to the label enter the model."""
     text = text_or_empty(docs)
     texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).filter("text != ''")
     labelled = texts.select("doc_id", "text_key").join(labels.filter("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id")
