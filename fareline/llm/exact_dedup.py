@@ -2,32 +2,44 @@
 
 The first pass marks the bits that more than one row falls on. In the second, a
 row with an unmarked bit has no equal and passes straight through; only the
-others are grouped by content. The filter's size is bounded; beyond it, more
-unique rows are grouped, with the same result.
+others are grouped by content. The filter grows with the rows, so it lets as few
+unique rows through at any size; a large one is cut into slices, and each row needs
+only the slice that its key falls in.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored, text_or_empty
 
 BITS_PER_ROW = 16
-MAX_FILTER_BITS = 2**30
+#: The bits of one of Spark's bitmaps.
+BITMAP_BITS = 2**15
+#: The largest slice of the filter, as every executor holds one (128 MB).
+SLICE_BITS = 2**30
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _bits(key: str, size: int) -> list[Column]:
-    """The two filter bits of a row."""
-    return [F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(size)) for seed in (1, 2)]
+def _slice(key: str, slices: int) -> Column:
+    """The slice of the filter that a row falls in."""
+    return F.pmod(F.xxhash64(F.lit(0), F.col(key)), F.lit(slices))
+
+
+def _bits(key: str, size: int, slices: int) -> list[Column]:
+    """The two filter bits of a row, from 1, both in the row's slice."""
+    return [_slice(key, slices) * size + F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(size)) + 1 for seed in (1, 2)]
 
 
-def _repeated_bits(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """Bits that more than one row falls on, as bitmaps by bucket; all together
-    at most ``size`` / 8 bytes."""
+def _repeated_bits(rows: DataFrame, key: str, size: int, slices: int) -> DataFrame:
+    """Bits that more than one row falls on, as bitmaps by bucket; those of a
+    slice take at most ``size`` / 8 bytes."""
     return (
-        rows.select(F.explode(F.array(*_bits(key, size))).alias("bit"))
+        rows.select(F.explode(F.array(*_bits(key, size, slices))).alias("bit"))
         .groupBy("bit")
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter("rows > 1")
@@ -36,23 +48,30 @@ def _repeated_bits(rows: DataFrame, key: str, size: int) -> DataFrame:
     )
 
 
-def with_possible_repeats(rows: DataFrame, key: str, bits: int) -> DataFrame:
+def with_possible_repeats(rows: DataFrame, key: str, size: int, slices: int = 1) -> DataFrame:
     """Add ``possibly_repeated``: true for every row whose key another row
-    shares, and for few others."""
-    marked = F.broadcast(stored(_repeated_bits(rows, key, bits), "repeated-bits"))
-    hits = []
-    for k, bit in enumerate(_bits(key, bits)):
-        side = marked.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bitmap").alias(f"_bitmap{k}"))
-        rows = rows.join(side, F.bitmap_bucket_number(bit) == F.col(f"_bucket{k}"), "left")
-        place = F.bitmap_bit_position(bit)
-        byte = F.conv(F.hex(F.substring(F.col(f"_bitmap{k}"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        mask = F.element_at(F.array(*[F.lit(1 << n) for n in range(8)]), F.pmod(place, F.lit(8)).cast("int") + 1)
-        hits.append(F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False)))
-    found = rows.withColumn("possibly_repeated", hits[0] & hits[1])
-    return found.drop("_bucket0", "_bitmap0", "_bucket1", "_bitmap1")
-
-
-def mark_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
+    shares, and for few others. The filter has ``slices`` slices of ``size`` bits, a
+    multiple of the 32,768 bits of a bitmap. ``rows`` is read once for each slice,
+    so it should be a stored table."""
+    marked = stored(_repeated_bits(rows, key, size, slices), "repeated-bits")
+    buckets = size // BITMAP_BITS
+    found = []
+    for n in range(slices):
+        part = rows.filter(_slice(key, slices) == n) if slices > 1 else rows
+        own = F.broadcast(marked.filter(F.col("bucket").between(n * buckets + 1, (n + 1) * buckets)))
+        hits = []
+        for k, bit in enumerate(_bits(key, size, slices)):
+            side = own.select(F.col("bucket").alias(f"_bucket{k}"), F.col("bitmap").alias(f"_bitmap{k}"))
+            part = part.join(side, F.bitmap_bucket_number(bit) == F.col(f"_bucket{k}"), "left")
+            place = F.bitmap_bit_position(bit)
+            byte = F.conv(F.hex(F.substring(F.col(f"_bitmap{k}"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+            mask = F.element_at(F.array(*[F.lit(1 << b) for b in range(8)]), F.pmod(place, F.lit(8)).cast("int") + 1)
+            hits.append(F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False)))
+        found.append(part.withColumn("possibly_repeated", hits[0] & hits[1]).drop("_bucket0", "_bitmap0", "_bucket1", "_bitmap1"))
+    return reduce(DataFrame.union, found)
+
+
+def mark_copies(docs: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
     """One row per document with the group of equal texts that it belongs to.
 
     Texts are equal when identical after each run of ``[\\x20\\x09-\\x0D]`` became
@@ -68,10 +87,9 @@ def mark_copies(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> Data
         F.monotonically_increasing_id().alias("_row"),
     )
     digests = stored(digests, "text-digests")
-    bits = 2**15
-    while bits < min(max_filter_bits, BITS_PER_ROW * digests.count()):
-        bits *= 2
-    digests = with_possible_repeats(digests, "text_sha256", bits)
+    bitmaps = math.ceil(BITS_PER_ROW * digests.count() / BITMAP_BITS) or 1
+    slices = math.ceil(bitmaps * BITMAP_BITS / slice_bits)
+    digests = with_possible_repeats(digests, "text_sha256", math.ceil(bitmaps / slices) * BITMAP_BITS, slices)
     single = digests.filter(~F.col("possibly_repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )

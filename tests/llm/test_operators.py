@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import one_of_each_group, without_benchmark_items
 from fareline.llm.benchmark_leaks import benchmark_leaks
-from fareline.llm.exact_dedup import mark_copies
+from fareline.llm.exact_dedup import mark_copies, with_possible_repeats
 from fareline.llm.groups import linked_groups
 from fareline.llm.language import UNKNOWN, Network, identify, learn_languages, training_segments
 from fareline.llm.line_dedup import drop_frequent_lines
@@ -76,18 +76,27 @@ def test_frequent_lines_against_brute_force(docs_of, odd_rows):
     assert len({r.doc_id for r in once if b"menu" in [key(x) for x in r.text.split("\n")]}) == 1
 
 
-def test_copies_against_brute_force(docs_of, odd_rows):
+def test_copies_against_brute_force(docs_of, odd_rows, monkeypatch):
     rows = odd_rows + [(50 - k, f"text {k % 9}") for k in range(40)]
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     want = Counter((i, min((x for x in g if x is not None), default=None), len(g)) for g in groups.values() for i in g)
-    for bits in (2**15, 2**30):
-        got = mark_copies(docs_of(rows), max_filter_bits=bits).collect()
+    for bits_per_row in (16, 2000):  # the second makes three slices
+        monkeypatch.setattr("fareline.llm.exact_dedup.BITS_PER_ROW", bits_per_row)
+        got = mark_copies(docs_of(rows), slice_bits=2**15).collect()
         assert Counter((r.doc_id, r.keep_id, r.group_size) for r in got) == want
         assert sum(r.kept for r in got) == len(groups)
 
 
+def test_sliced_filter_lets_few_unique_keys_through(spark):
+    rows = spark.range(6000).selectExpr("CASE WHEN id < 5000 THEN id ELSE id % 50 END AS key")  # 50 keys come 21 times
+    for slices in (1, 3):
+        found = with_possible_repeats(rows, "key", 2**17 // slices // 2**15 * 2**15, slices).collect()
+        assert len(found) == 6000 and all(r.possibly_repeated for r in found if r.key < 50)
+        assert sum(r.possibly_repeated for r in found if r.key >= 50) < 0.05 * 5000
+
+
 def test_shards_grow_into_the_new_one_alone(docs_of, odd_rows):
     rows = odd_rows + [(100 + k, "t") for k in range(3000)]
     got = shard_documents(docs_of(rows), 8).collect()
