@@ -15,16 +15,23 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder of all tables that this Spark application stores: one named for
+    the application under ``spark.checkpoint.dir``, or under the session's
+    warehouse folder where that is not set."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/corpus-{spark.conf.get('spark.app.id')}"
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows once and read them back, so that later steps neither repeat
     the work nor depend on executors that may be lost.
 
-    The files go to a new folder under ``spark.checkpoint.dir``, or under the
-    session's warehouse folder where that is not set.
+    The files go to ``run_folder``, which can be removed once the results of the
+    run are written elsewhere.
     """
     spark = rows.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{run_folder(spark)}/{name}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
