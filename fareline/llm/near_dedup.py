@@ -11,8 +11,11 @@ given share, found with b-bit MinHash and confirmed on the full sets.
 4. Links are joined into groups.
 
 No pairs leave a task: each step returns rows in proportion to the members. A
-bucket that many different texts share is cut into blocks, and every two blocks
-meet in a task of their own, so memory stays bounded and no link is lost.
+bucket that many different texts share is cut into blocks of bounded size, in
+another way for every band, so that near copies of one text soon form one group
+although no block holds them all. Afterwards only the texts of such a bucket that
+are outside its largest group are compared with the other blocks. So no link is
+lost, and a large family of copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.groups import linked_groups, sorted_groups
@@ -130,40 +133,75 @@ def _parts(linked: np.ndarray) -> np.ndarray:
     return part
 
 
-def candidate_clusters(texts: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+def _blocks(texts: str, shingles: str) -> Column:
+    """The number of blocks of bounded size for so many texts and shingles."""
+    return F.greatest(F.ceil(F.col(texts) / BLOCK_TEXTS), F.ceil(F.col(shingles) / BLOCK_SHINGLES))
+
+
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """The bands that several texts have, with the number of their ``blocks``."""
+    rows = texts.select("n_shingles", F.explode("bands").alias("band"))
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"))
+    return sizes.filter("texts > 1").select("band", _blocks("texts", "shingles").alias("blocks"))
+
+
+def dealt_once(texts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Every text in one block of each of its shared bands: ``bucket``,
+    ``set_key``, ``signature`` and ``group``, here the text itself."""
+    rows = texts.select("set_key", "signature", F.explode("bands").alias("band")).join(bands, "band")
+    block = F.pmod(F.xxhash64("band", "set_key"), F.col("blocks"))
+    return rows.select(F.xxhash64("band", block).alias("bucket"), "set_key", "signature", F.col("set_key").alias("group"))
+
+
+def dealt_between_groups(texts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Blocks of the given bands, dealt so that any two texts of different
+    groups meet. ``texts`` has the ``group`` that each is known to belong to.
+
+    Of each band the largest group stands apart: its blocks meet those of the
+    other texts, but not each other. A band with a single group has no rows."""
+    rows = texts.select("set_key", "signature", "n_shingles", "group", F.explode("bands").alias("band")).join(bands.select("band"), "band")
+    groups = rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"))
+    sizes = groups.groupBy("band").agg(
+        F.max(F.struct("texts", "shingles", "group")).alias("main"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+    sizes = sizes.select(
+        "band", F.col("main.group").alias("main"), F.col("main.texts").alias("main_texts"), F.col("main.shingles").alias("main_shingles"),
+        (F.col("texts") - F.col("main.texts")).alias("texts"), (F.col("shingles") - F.col("main.shingles")).alias("shingles"),
+    )
+    sizes = sizes.filter("texts > 0").select("band", "main", _blocks("texts", "shingles").alias("others"), _blocks("main_texts", "main_shingles").alias("mains"))
+    in_main, place = F.col("group") == F.col("main"), F.xxhash64("band", "set_key")
+    own = F.when(in_main, F.col("others") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("others")))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    met = rows.join(sizes, "band").select("band", "set_key", "signature", "group", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    bucket = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    return met.filter("own != other").select(bucket.alias("bucket"), "set_key", "signature", "group")
+
+
+def candidate_clusters(dealt: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Clusters of texts that may be similar: rows of ``cluster`` and
-    ``set_key``. A text may be in several clusters; any two texts that share a
-    band and are estimated as similar enough are together in one."""
+    ``set_key``. A text may be in several clusters; any two texts of different
+    groups that share a bucket and are estimated as similar enough are together
+    in one."""
     share = similar_percent / 100
     agree = share + (1 - share) * 2.0**-LOW_BITS
     least = share - ESTIMATE_MARGIN * (agree * (1 - agree) / _MINIMA) ** 0.5 / (1 - 2.0**-LOW_BITS)
 
     def clustered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, "bucket"):
-            if group.num_rows < 2:
+        for rows in sorted_groups(batches, "bucket"):
+            if rows.num_rows < 2:
                 continue
-            signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(group.num_rows, -1)
-            keys = np.array(group.column("set_key").to_pylist(), "S16").view("<u8").reshape(-1, 2)
-            part = _parts(_may_be_similar(signatures, least))
+            signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+            keys = np.array(rows.column("set_key").to_pylist(), "S16").view("<u8").reshape(-1, 2)
+            group = np.unique(np.array(rows.column("group").to_pylist(), "S16"), return_inverse=True)[1]
+            part = _parts(_may_be_similar(signatures, least) & (group[:, None] != group))
             shared = np.bincount(part, minlength=len(part))[part] > 1
             if not shared.any():
                 continue
             names = np.zeros(len(part), np.uint64)
             np.add.at(names, part, mix(keys[:, 0] ^ mix(keys[:, 1])))
-            yield pa.record_batch([pa.array(mix(names)[part][shared].view(np.int64)), group.column("set_key").combine_chunks().filter(pa.array(shared))], names=["cluster", "set_key"])
-
-    rows = texts.select("set_key", "signature", "n_shingles", F.explode("bands").alias("band"))
-    buckets = (
-        rows.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles"))
-        .filter("texts > 1")
-        .select("band", F.greatest(F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt = rows.join(buckets, "band").select("band", "set_key", "signature", "blocks", own.alias("own"), other).filter("blocks = 1 or own != other")
-    bucket = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")
-    return dealt.select(bucket, "set_key", "signature").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(clustered, MEMBERS).distinct()
+            yield pa.record_batch([pa.array(mix(names)[part][shared].view(np.int64)), rows.column("set_key").combine_chunks().filter(pa.array(shared))], names=["cluster", "set_key"])
+
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(clustered, MEMBERS).distinct()
 
 
 def _exact_links(sets: list[np.ndarray], similar_percent: int) -> np.ndarray:
@@ -232,9 +270,21 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
         ),
         "distinct-sets",
     )
-    members = candidate_clusters(texts, similar_percent).join(texts.select("set_key", "first.doc_id", "first.text_key"), "set_key")
-    groups = linked_groups(confirmed_links(members, docs, similar_percent))
-    labelled = texts.join(groups, texts["set_key"] == groups["node"], "left").select("set_key", "first", F.coalesce("group", "set_key").alias("group"))
+
+    def links(dealt: DataFrame) -> DataFrame:
+        members = candidate_clusters(dealt, similar_percent).join(texts.select("set_key", "first.doc_id", "first.text_key"), "set_key")
+        return confirmed_links(members, docs, similar_percent)
+
+    def grouped(groups: DataFrame) -> DataFrame:
+        return texts.join(groups, texts["set_key"] == groups["node"], "left").select(*texts.columns, F.coalesce("group", "set_key").alias("group"))
+
+    bands = stored(shared_bands(texts), "shared-bands")
+    groups = linked_groups(links(dealt_once(texts, bands)))
+    crowded = bands.filter("blocks > 1")
+    if not crowded.isEmpty():
+        between = links(dealt_between_groups(stored(grouped(groups), "grouped-sets"), crowded))
+        groups = linked_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).union(between))
+    labelled = grouped(groups)
     heads = labelled.groupBy("group").agg(F.min("first").alias("head"))
     of_set = labelled.join(heads, "group").select("set_key", "head")
     alone = F.col("n_shingles") == 0

@@ -17,7 +17,7 @@ from fareline.llm.exact_dedup import mark_copies, with_possible_repeats
 from fareline.llm.groups import linked_groups
 from fareline.llm.language import UNKNOWN, Network, identify, learn_languages, training_segments
 from fareline.llm.line_dedup import drop_frequent_lines
-from fareline.llm.near_dedup import near_duplicates
+from fareline.llm.near_dedup import dealt_between_groups, dealt_once, near_duplicates, shared_bands
 from fareline.llm.packing import END_OF_DOCUMENT, pack_documents, placements
 from fareline.llm.sharding import shard_documents
 from fareline.llm.token_counts import at_limits, length_histogram, token_lengths
@@ -145,6 +145,21 @@ def test_near_duplicates_against_brute_force(docs_of, odd_rows, monkeypatch):
         assert sum(r.kept for r in got) == len(set(group))
 
 
+def test_large_family_of_copies_meets_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr("fareline.llm.near_dedup.BLOCK_TEXTS", 10)
+    sets = [(k.to_bytes(16), b"", 5, [7, 8], (b"family" if k < 400 else k.to_bytes(16))) for k in range(405)]
+    texts = spark.createDataFrame(sets, "set_key binary, signature binary, n_shingles long, bands array<long>, group binary")
+    bands = shared_bands(texts)
+    assert dealt_once(texts, bands).count() == 2 * 405
+    assert dealt_between_groups(texts.filter("group = CAST('family' AS BINARY)"), bands).count() == 0
+    met = dealt_between_groups(texts, bands)
+    assert met.count() == 2 * (400 + 5 * 40)  # each of the family once, each other text with its 40 blocks
+    pairs = defaultdict(set)
+    for r in met.collect():
+        pairs[r.bucket].add(int.from_bytes(r.set_key))
+    assert {(a, b) for found in pairs.values() for a in found for b in found if a < 400 <= b} == {(a, b) for a in range(400) for b in range(400, 405)}
+
+
 def test_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, docs_of):
     rnd = random.Random(9)
     text = words(rnd, 104, 10**6).split()
