@@ -147,10 +147,12 @@ def shared_bands(texts: DataFrame) -> DataFrame:
 
 def dealt_once(texts: DataFrame, bands: DataFrame) -> DataFrame:
     """Every text in one block of each of its shared bands: ``bucket``,
-    ``set_key``, ``signature`` and ``group``, here the text itself."""
-    rows = texts.select("set_key", "signature", F.explode("bands").alias("band")).join(bands, "band")
+    ``set_key``, ``signature`` and ``group``, here the text itself. Few bands are
+    shared, so signatures are fetched only once the others are gone."""
+    rows = texts.select("set_key", F.explode("bands").alias("band")).join(bands, "band")
     block = F.pmod(F.xxhash64("band", "set_key"), F.col("blocks"))
-    return rows.select(F.xxhash64("band", block).alias("bucket"), "set_key", "signature", F.col("set_key").alias("group"))
+    dealt = rows.select(F.xxhash64("band", block).alias("bucket"), "set_key")
+    return dealt.join(texts.select("set_key", "signature"), "set_key").select("bucket", "set_key", "signature", F.col("set_key").alias("group"))
 
 
 def dealt_between_groups(texts: DataFrame, bands: DataFrame) -> DataFrame:
