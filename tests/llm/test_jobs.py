@@ -88,9 +88,8 @@ def test_context_totals_count_every_document(spark, folder, tokenizer):
     whole = Tokenizer.from_str(tokenizer)
     lengths = [len(whole.encode(text, add_special_tokens=False).ids) for text in PLAIN.values()]
     rows = jobs.context_totals(spark, folder).collect()
-    shift = max(r.length for r in rows) - max(lengths)  # the closing id, where one is counted
-    for r in rows:
-        assert r.kept_tokens == sum(min(n + shift, r.length) for n in lengths)
+    assert {r.length: r.documents for r in rows} == Counter(lengths)
+    assert all(r.kept_tokens == sum(min(n, r.length) for n in lengths) for r in rows)
 
 
 def test_shards_of_documents(spark, folder):
