@@ -2,8 +2,8 @@
 and confirmed word by word.
 
 1. Words are weighted by how few passages of the corpus hold them (TF-IDF).
-2. A distributed randomised singular value decomposition of passages from all over
-   the corpus, together with the benchmark's items, gives a latent space. Each
+2. A distributed randomised singular value decomposition of all passages of the
+   corpus, together with the benchmark's items, gives a latent space. Each
    direction is scaled down by its singular value, so that common matters don't
    outweigh what tells items apart. What the space leaves out is kept as a random
    sketch, so that items on matters rare in the corpus are found too.
@@ -13,10 +13,10 @@ and confirmed word by word.
    covers most of the item, and most of its end, where the answer stands. So
    edited and paraphrased copies count, and passages on the same matter do not.
 
-Upper and lower case count alike. The corpus is read where it lies; only word
-counts, a bounded sample of passages and leaks leave the tasks. The benchmark stays a
-table: its items are sought a group of bounded size at a time, and each group reads
-the corpus once.
+Upper and lower case count alike. The corpus is cut into passages once, which are
+stored as two bytes a word. The benchmark stays a table: its items are sought a group
+of bounded size at a time. Each group reads the stored passages once, to learn its
+space, and the corpus once.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.tables import stored, text_or_empty
-from fareline.llm.words import text_slices, word_hashes
+from fareline.llm.words import text_bytes, text_slices, word_hashes
 
 FEATURE_BITS = 16
 BLOCK_WORDS = 32
@@ -41,12 +41,13 @@ PASSAGE_BLOCKS = 2
 #: Dimensions of the latent space, and of the sketch of what it leaves out.
 RANK = 64
 SKETCH = 64
-#: About how many documents the space is fitted to, and passages of each at most.
-SAMPLED_DOCUMENTS = 4096
-SAMPLED_PASSAGES = 8
-SAMPLE_PARTS = 16
-#: Directions that hardly more passages than this share are not scaled down much.
+#: Directions that hardly more passages than this share, or than this part of all
+#: passages, are not scaled down much.
 FEW_PASSAGES = 16
+FEW_OF_ALL = 1 / 2048
+#: Passages multiplied at a time, and tasks that add up the products.
+PASSAGES_AT_ONCE = 1024
+ADDING_TASKS = 16
 #: About how much text of the benchmark is sought at a time.
 GROUP_BYTES = 2**20
 LEAST_COSINE = 0.35
@@ -102,24 +103,49 @@ def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
     return np.log((held[-2] + 1) / (held[:-2] + 1)).astype(np.float32) + np.float32(0.01), int(held[-1])
 
 
-def sampled_passages(docs: DataFrame, documents: int) -> DataFrame:
-    """The word features of passages from about ``SAMPLED_DOCUMENTS`` documents,
-    spread over each, as 32-bit integers. Rows are chosen one by one, so copies of
-    a text don't come all together."""
+def corpus_passages(docs: DataFrame) -> DataFrame:
+    """The word features of every passage of every document, as 16-bit integers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passages = []
             for _, texts in text_slices(batch.column("text")):
                 words, bounds = word_hashes(texts)
-                features = _features(words).astype("<i4")
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    step = BLOCK_WORDS * -(-(b - a) // (BLOCK_WORDS * SAMPLED_PASSAGES))
-                    passages += [features[at : min(at + BLOCK_WORDS, b)].tobytes() for at in range(a, b, max(1, step))]
-            yield pa.record_batch([pa.array(passages, pa.binary())], names=["features"])
-
-    chosen = docs.select(F.lower(text_or_empty(docs)).alias("text")).sample(min(1.0, SAMPLED_DOCUMENTS / max(1, documents)), seed=7)
-    return stored(chosen.mapInArrow(cut, "features binary").repartition(SAMPLE_PARTS), "sampled-passages")
+                starts, _ = _blocks(bounds)
+                offsets = np.append(starts, len(words)).astype("<i4") * 2
+                data = _features(words).astype("<u2")
+                passages = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                yield pa.record_batch([passages], names=["features"])
+
+    return stored(docs.select(F.lower(text_or_empty(docs)).alias("text")).mapInArrow(cut, "features binary"), "corpus-passages")
+
+
+def _multiplied(features: np.ndarray, bounds: np.ndarray, row_of: np.ndarray, rarity: np.ndarray, basis: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Add to ``total`` the transposed TF-IDF matrix of some passages times the
+    matrix times a basis. Passages are given as features and where each begins;
+    ``row_of`` has the basis's row of a feature, or -1. Returns the rows added to."""
+    rows = row_of[features]
+    known = rows >= 0
+    entries = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32) * np.int32(len(basis)), np.diff(bounds))[known] + rows[known]
+    entries.sort()
+    firsts = np.flatnonzero(np.diff(entries, prepend=-1))
+    if not len(firsts):
+        return firsts
+    times = np.diff(firsts, append=len(entries))
+    of_passage, rows = np.divmod(entries[firsts], np.int32(len(basis)))
+    weights = (times * rarity[rows]).astype(np.float32)
+    weights /= np.sqrt(np.bincount(of_passage, weights**2)).astype(np.float32)[of_passage]
+    projected = np.zeros((len(bounds) - 1, basis.shape[1]), np.float32)
+    firsts = np.flatnonzero(np.diff(of_passage, prepend=-1))
+    values = basis[rows]
+    values *= weights[:, None]
+    projected[of_passage[firsts]] = np.add.reduceat(values, firsts)
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    values = projected[of_passage[order]]
+    values *= weights[order, None]
+    total[rows[firsts]] += np.add.reduceat(values, firsts)
+    return rows[firsts]
 
 
 def latent_space(passages: DataFrame, used: np.ndarray, rarity: np.ndarray, rank: int = RANK, sketch: int = SKETCH) -> np.ndarray:
@@ -127,47 +153,60 @@ def latent_space(passages: DataFrame, used: np.ndarray, rarity: np.ndarray, rank
     latent space of the passages' TF-IDF matrix, then in a random sketch of what
     the space leaves out.
 
-    A random projection finds the space and another pass refines it. Tasks
-    multiply their own rows; the products, whose size the rank and the number of
-    features bound, are added up feature by feature.
+    One pass multiplies the transposed matrix, the matrix and a random basis; the
+    space follows from this product and the basis (Nyström's method). Tasks multiply
+    their own rows; the products, whose size the rank and the number of features
+    bound, are added up feature by feature.
     """
 
     def times_transposed(basis: np.ndarray) -> np.ndarray:
         """The transposed matrix times the matrix times a basis."""
 
         def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, held = np.zeros(basis.shape, np.float32), np.zeros(len(used), bool)
+            total, held = np.zeros(basis.shape), np.zeros(len(used), bool)
             for batch in batches:
-                for passage in batch.column("features").to_pylist():
-                    features, times = np.unique(np.frombuffer(passage, "<i4"), return_counts=True)
-                    rows = np.minimum(np.searchsorted(used, features), len(used) - 1)
-                    known = used[rows] == features
-                    rows, weights = rows[known], (times * rarity[features])[known]
-                    weights /= max(1e-9, float(np.linalg.norm(weights)))
-                    total[rows] += weights[:, None] * (weights @ basis[rows])
-                    held[rows] = True
-            values = [v.astype("<f4").tobytes() for v in total[held]]
-            yield pa.record_batch([pa.array(np.flatnonzero(held)), pa.array(values, pa.binary())], names=["row", "product"])
+                data, bounds = text_bytes(batch.column("features"))
+                features, bounds = data.view("<u2"), bounds // 2
+                for at in range(0, len(bounds) - 1, PASSAGES_AT_ONCE):
+                    some = bounds[at : at + PASSAGES_AT_ONCE + 1]
+                    held[_multiplied(features[some[0] : some[-1]], some, row_of, rarity[used], basis, total)] = True
+            yield products(total, held)
+
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, held = np.zeros(basis.shape), np.zeros(len(used), bool)
+            for batch in batches:
+                rows = batch.column("row").to_numpy()
+                values = text_bytes(batch.column("product"))[0].view("<f4").reshape(len(rows), -1)
+                np.add.at(total, rows, values)
+                held[rows] = True
+            yield products(total, held)
 
-        def added(part: pd.DataFrame) -> pd.DataFrame:
-            rows = pd.DataFrame({"row": part["row"], "product": part["product"].map(lambda v: np.frombuffer(v, "<f4"))})
-            return rows.groupby("row")["product"].sum().map(lambda v: v.tobytes()).reset_index()
+        def products(total: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
+            values = [v.astype("<f4").tobytes() for v in total[held]]
+            return pa.record_batch([pa.array(np.flatnonzero(held)), pa.array(values, pa.binary())], names=["row", "product"])
 
         kind = "row long, product binary"
         product = np.zeros(basis.shape)
-        for row in passages.mapInArrow(multiplied, kind).groupBy(F.pmod("row", F.lit(SAMPLE_PARTS))).applyInPandas(added, kind).collect():
+        for row in passages.mapInArrow(multiplied, kind).repartition(ADDING_TASKS, "row").mapInArrow(added, kind).collect():
             product[row["row"]] = np.frombuffer(row["product"], "<f4")
         return product
 
+    row_of = np.full(FEATURES, -1, np.int32)
+    row_of[used] = np.arange(len(used))
+    few = max(FEW_PASSAGES, FEW_OF_ALL * passages.count())
     random = np.random.default_rng(20240503)
-    basis = random.normal(size=(len(used), min(rank, len(used)))).astype(np.float32)
-    basis = np.linalg.qr(times_transposed(basis))[0].astype(np.float32)
-    squares, turn = np.linalg.eigh(basis.T.astype(float) @ times_transposed(basis))
-    strong = squares > 1e-4 * squares[-1]
-    directions, values = basis @ turn[:, strong], np.sqrt(squares[strong] + FEW_PASSAGES)
+    basis = np.linalg.qr(random.normal(size=(len(used), min(rank, len(used)))))[0].astype(np.float32)
+    product = times_transposed(basis)
+    least = 1e-6 * np.linalg.norm(product)  # what rounding may hide
+    product += least * basis
+    core, turn = np.linalg.eigh(basis.T.astype(float) @ product)
+    directions, values, _ = np.linalg.svd(product @ (turn / np.sqrt(np.maximum(core, least))), full_matrices=False)
+    squares = np.maximum(values**2 - least, 0)
+    strong = squares > 1e-4 * squares[0]
+    directions, values = directions[:, strong], np.sqrt(squares[strong] + few)
     rest = random.normal(size=(len(used), sketch)) / math.sqrt(sketch)
     rest -= directions @ (directions.T @ rest)
-    return np.hstack([directions / values, rest / values[0]]).astype(np.float32)
+    return np.hstack([directions / values, rest / values[-1]]).astype(np.float32)
 
 
 def _common_words(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
@@ -249,7 +288,7 @@ def learn_retriever(items: pd.DataFrame, passages: DataFrame, rarity: np.ndarray
     cuts = [(n, max(0, min(at, len(item) - BLOCK_WORDS))) for n, item in enumerate(every) for at in range(0, len(item), BLOCK_WORDS)]
     parts = [_features(every[n][at : at + BLOCK_WORDS]) for n, at in cuts]
     used = np.unique(_features(words))
-    own = passages.sparkSession.createDataFrame([(part.astype("<i4").tobytes(),) for part in parts], "features binary")
+    own = passages.sparkSession.createDataFrame([(part.astype("<u2").tobytes(),) for part in parts], "features binary")
     space = latent_space(passages.union(own), used, rarity, rank) * rarity[used, None]
     row_of = np.full(FEATURES, len(used), np.int32)
     row_of[used] = np.arange(len(used))
@@ -294,8 +333,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = RANK, gro
     groups = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / group_bytes)
     found = [docs.sparkSession.createDataFrame([], LEAKS)]
     if groups:
-        rarity, documents = word_rarity(docs)
-        passages = sampled_passages(docs, documents)
+        rarity, _ = word_rarity(docs)
+        passages = corpus_passages(docs)
     for group in range(groups):
         listed = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).orderBy("item_id", "text").toPandas()
         retriever = learn_retriever(listed, passages, rarity, rank)

@@ -2,7 +2,9 @@
 
 import random
 
-from fareline.llm.benchmark_leaks import FEATURES, benchmark_leaks, sampled_passages, word_rarity
+import numpy as np
+
+from fareline.llm.benchmark_leaks import BLOCK_WORDS, FEATURES, FEW_PASSAGES, benchmark_leaks, corpus_passages, latent_space, word_rarity
 
 
 def words(rnd, n):
@@ -43,8 +45,27 @@ def test_word_rarity_and_sample_of_odd_texts(docs_of, odd_rows):
     docs = docs_of(odd_rows)
     rarity, documents = word_rarity(docs)
     assert len(rarity) == FEATURES and documents == len(odd_rows) and (rarity > 0).all()
-    # three texts of one word, two of eight words, eight passages of the very long one
-    assert sampled_passages(docs, documents).count() == 3 + 2 + 8
+    # three texts of one word, two of eight words, every passage of the very long one
+    passages = [r.features for r in corpus_passages(docs).collect()]
+    assert len(passages) == 3 + 2 + -(-30_000 // BLOCK_WORDS)
+    assert sum(map(len, passages)) == 2 * (3 + 2 * 8 + 30_000)
+
+
+def test_latent_space_is_that_of_every_passage(spark, docs_of):
+    rnd = random.Random(5)
+    docs = docs_of([(k, " ".join(words(rnd, 400))) for k in range(60)])
+    rarity, _ = word_rarity(docs)
+    passages = corpus_passages(docs)
+    rows = [np.frombuffer(r.features, "<u2") for r in passages.collect()]
+    assert len(rows) == 60 * -(-400 // BLOCK_WORDS)
+    used = np.unique(np.concatenate(rows))[::3]
+    matrix = np.array([np.bincount(row, minlength=FEATURES)[used] * rarity[used] for row in rows])
+    matrix /= np.maximum(1e-9, np.linalg.norm(matrix, axis=1, keepdims=True))
+    squares, turn = np.linalg.eigh(matrix.T @ matrix)
+    strong = squares > 1e-4 * squares[-1]
+    want = turn[:, strong] / np.sqrt(squares[strong] + FEW_PASSAGES)
+    found = latent_space(passages, used, rarity, rank=len(used), sketch=1)[:, :-1]
+    assert np.allclose(found @ found.T, want @ want.T, atol=1e-3 * np.abs(want @ want.T).max())
 
 
 def test_empty_documents_and_items_without_words(spark, docs_of, odd_rows):
