@@ -10,6 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from fareline.llm import benchmark_leaks
 from tests.llm.conftest import DOCS
 
 
@@ -47,3 +48,18 @@ def test_run_without_documents(spark, tmp_path):
 def test_unknown_languages_keep_texts_with_letters(docs_of, spark):
     rows = [(1, "12 34"), (2, None), (3, "слово"), (4, "")]
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs_of(rows), "").collect()] == [3]
+
+
+def test_leak_stage_learns_from_every_passage(spark, tmp_path, docs_of, monkeypatch):
+    learned, learn = [], benchmark_leaks.latent_space
+
+    def counted(passages, *rest):
+        learned.append(passages.count())
+        return learn(passages, *rest)
+
+    monkeypatch.setattr(benchmark_leaks, "latent_space", counted)
+    item, blocks = prose(1, benchmark_leaks.BLOCK_WORDS), 20
+    docs = docs_of([(k, prose(100 + k, blocks * benchmark_leaks.BLOCK_WORDS)) for k in range(3)] + [(3, f"{prose(200)} {item}")])
+    kept = corpus_pipeline.without_benchmark_items(spark, docs, tables(spark, tmp_path, [], [(1, item)]))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+    assert learned == [3 * blocks + -(-(80 + benchmark_leaks.BLOCK_WORDS) // benchmark_leaks.BLOCK_WORDS) + 1]
