@@ -26,11 +26,12 @@ def period_slice(staging: DataFrame, year: int = DEFAULT_YEAR, month: int | None
     return staging.where(in_period(PICKUP, year, month))
 
 
-def raw_year(staging: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """The raw layer: staged rows picked up in ``year``, as the 19 trip columns.
+def raw_year(staging: DataFrame, year: int = DEFAULT_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The raw layer: staged rows picked up in ``year``, as the 19 trip columns and
+    those to ``keep``.
 
     Nothing is deduplicated: a month staged twice contributes twice."""
-    return period_slice(staging, year).select(*TRIP_COLUMNS)
+    return period_slice(staging, year).select(*TRIP_COLUMNS, *keep)
 
 
 def raw_deduplicated(staging: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -79,12 +80,13 @@ def rejection_reasons(year: int = DEFAULT_YEAR) -> Column:
     )
 
 
-def rejected_trips(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Raw rows that silver rejects, each with every condition it fails.
+def rejected_trips(raw: DataFrame, year: int = DEFAULT_YEAR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows that silver rejects, each with every condition it fails and the
+    columns to ``keep``.
 
     ``valid_trips`` plus ``rejected_trips`` is exactly the raw layer."""
     return raw.where(~F.coalesce(is_valid(year), F.lit(False))).select(
-        *TRIP_COLUMNS, rejection_reasons(year).alias("reasons")
+        *TRIP_COLUMNS, rejection_reasons(year).alias("reasons"), *keep
     )
 
 
@@ -113,8 +115,11 @@ def trip_speed(distance: Column, minutes: Column) -> Column:
     return F.when((distance > 0) & (minutes > 0), distance / minutes * F.lit(60.0)).otherwise(F.lit(0.0))
 
 
-def silver_trips(raw: DataFrame, year: int = DEFAULT_YEAR, passenger_cap: int = PASSENGER_CAP) -> DataFrame:
-    """The silver layer: valid trips, cleaned, renamed and enriched.
+def silver_trips(
+    raw: DataFrame, year: int = DEFAULT_YEAR, passenger_cap: int = PASSENGER_CAP, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The silver layer: valid trips, cleaned, renamed and enriched, with the columns
+    to ``keep`` as they are.
 
     The validity filter runs on the values as delivered and before any
     cleaning, so a NULL passenger count drops the row instead of being
@@ -143,7 +148,7 @@ def silver_trips(raw: DataFrame, year: int = DEFAULT_YEAR, passenger_cap: int =
         day_name(dow).alias("pickup_day_name"),
         trip_speed(F.col("trip_distance"), minutes).alias("avg_speed_mph"),
     ]
-    return valid_trips(raw, year).select(*cols)
+    return valid_trips(raw, year).select(*cols, *keep)
 
 
 # Renames of the documented snake_case silver variant (source name, new name).

@@ -1,8 +1,9 @@
 """Rebuilding the downstream layers from staging.
 
-Raw and silver hold staging's rows one by one, so a stream adds each new load to them
-(``add_load``); monthly and yearly runs rebuild them whole. Gold is always rebuilt
-whole, because rounded means and a thresholded top list cannot be merged from earlier
+Raw and silver hold staging's rows one by one, and name the load that staged them. So
+a stream adds each new load to them (``add_load``), and monthly runs work them out
+again but write only the loads whose rows differ (``refresh_raw_delta`` and
+``refresh_silver``); yearly runs rebuild them whole. Gold is always rebuilt whole, because rounded means and a thresholded top list cannot be merged from earlier
 results. Raw is rebuilt only when it is out of step with staging.
 """
 
@@ -20,6 +21,8 @@ from fareline.operators.summaries import gold_summary
 from fareline.schemas import PICKUP, TRIP_COLUMNS
 from fareline.tables.store import TripStore
 
+LOAD = ("load",)
+
 
 @dataclass
 class RawState:
@@ -39,7 +42,7 @@ def raw_state(store: TripStore, year: int) -> RawState:
 
 def rebuild_raw(store: TripStore, year: int) -> int:
     """Replace raw with staging's rows of ``year``; returns raw's row count."""
-    return store.write("raw", raw_year(store.read("staging"), year), "replace")
+    return store.write("raw", raw_year(store.read_by_load("staging"), year, LOAD), "replace")
 
 
 def refresh_raw(store: TripStore, year: int) -> int:
@@ -57,18 +60,29 @@ def refresh_raw(store: TripStore, year: int) -> int:
 
 
 def refresh_raw_delta(store: TripStore, year: int) -> int:
-    """Rebuild raw when out of step and return how many rows it gained (0 when in step)."""
+    """Rebuild raw when out of step and return how many rows it gained (0 when in step).
+
+    Loads that raw already holds as staged are left in place."""
     state = raw_state(store, year)
     if state.in_step:
         return 0
-    return rebuild_raw(store, year) - state.raw_rows
+    return store.write_changes("raw", raw_year(store.read_by_load("staging"), year, LOAD)) - state.raw_rows
 
 
 def rebuild_silver(store: TripStore, year: int) -> int:
     """Replace silver (and the rejected-rows quarantine) from raw; returns silver's rows."""
-    raw = store.read("raw")
-    rows = store.write("silver", silver_trips(raw, year), "replace")
-    store.write("rejected", rejected_trips(raw, year), "replace")
+    raw = store.read_by_load("raw")
+    rows = store.write("silver", silver_trips(raw, year, keep=LOAD), "replace")
+    store.write("rejected", rejected_trips(raw, year, LOAD), "replace")
+    return rows
+
+
+def refresh_silver(store: TripStore, year: int) -> int:
+    """Rebuild silver and rejected from all of raw like ``rebuild_silver``, but leave
+    loads in place that are stored just so already; returns silver's rows."""
+    raw = store.read_by_load("raw")
+    rows = store.write_changes("silver", silver_trips(raw, year, keep=LOAD))
+    store.write_changes("rejected", rejected_trips(raw, year, LOAD))
     return rows
 
 

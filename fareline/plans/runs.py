@@ -33,7 +33,7 @@ from fareline.operators.ledger import (
 )
 from fareline.functions.labels import FULL_YEAR
 from fareline.plans.ingest import ingest_month, ingest_year
-from fareline.plans.refresh import rebuild_gold, rebuild_raw, rebuild_silver, refresh_raw, refresh_raw_delta
+from fareline.plans.refresh import rebuild_gold, rebuild_raw, rebuild_silver, refresh_raw, refresh_raw_delta, refresh_silver
 from fareline.schemas import LEDGER_SCHEMA
 from fareline.sources.deliveries import MissingMonthError, file_name, monthly_files, read_monthly_files, tag_provenance
 from fareline.tables.store import TripStore
@@ -122,7 +122,8 @@ def incremental_run(
 
     A complete year, or no month left, records ``SKIPPED`` for the full year
     (even when a month is given). Otherwise the month is staged and raw
-    brought in step; silver and gold are rebuilt either way. No growth
+    brought in step; silver and gold are rebuilt either way, of which only what
+    differs from the stored silver is written. No growth
     records ``SKIPPED`` for the month, growth records ``SUCCESS``."""
     started = time.monotonic()
     chosen = None
@@ -136,7 +137,7 @@ def incremental_run(
         chosen = int(chosen)
         ingest_month(store, deliveries, year, chosen, load_time=clock() if clock else None)
         growth = refresh_raw_delta(store, year)
-        rebuild_silver(store, year)
+        refresh_silver(store, year)
         rebuild_gold(store)
     except Exception as exc:  # recorded in the ledger and reported to the caller
         return RunOutcome(False, _record(store, INCREMENTAL, FAILED, 0, year, chosen, started, str(exc), clock))
