@@ -56,10 +56,6 @@ LAYERS: dict[str, Layer] = {
 }
 
 
-#: The load of rows in a table that names none, such as one found at a given path.
-UNNAMED_LOAD = "unnamed"
-
-
 def scratch_root(spark: SparkSession) -> str:
     """A fresh folder for layer tables under the session's shared checkpoint
     folder, or under its warehouse folder where none is set."""
@@ -128,13 +124,6 @@ class TripStore:
         df = self.spark.read.schema(self._read_schema(name)).parquet(self.path(name))
         return df.where(F.col("load") == load).select(*LAYERS[name].schema.fieldNames())
 
-    def read_by_load(self, name: str) -> DataFrame:
-        """The table with the column ``load``, which names the load of each row."""
-        if not self.exists(name):
-            return self.read(name).withColumn("load", F.lit(UNNAMED_LOAD))
-        df = self.spark.read.schema(self._read_schema(name)).parquet(self.path(name))
-        return df.select(*LAYERS[name].schema.fieldNames(), F.coalesce("load", F.lit(UNNAMED_LOAD)).alias("load"))
-
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
 
@@ -151,11 +140,10 @@ class TripStore:
         """The layer's columns, with rows of a partition brought together in
         files of even size and sorted as the layer is."""
         layer = LAYERS[name]
-        loads = ["load"] if layer.by_load and load is None and "load" in df.columns else []
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema.fields], *loads)
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in layer.schema.fields])
         for col, source in layer.derived.items():
             df = df.withColumn(col, F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col(source).cast("timestamp_ntz"))))
-        if layer.by_load and not loads:
+        if layer.by_load:
             df = df.withColumn("load", F.lit(load or uuid.uuid4().hex))
         if layer.single_file:
             df = df.repartition(1)
@@ -175,7 +163,6 @@ class TripStore:
 
         ``load`` names what is appended to staging, raw, silver or rejected:
         appending the same load again, after a stop or as a replay, replaces its rows.
-        Without it, rows keep the load that a column ``load`` names, or get a new one.
 
         ``append`` adds the rows, ``replace`` makes the table hold exactly
         them, and ``if_empty`` writes only into a missing or empty table
@@ -195,33 +182,6 @@ class TripStore:
         self._written.add(name)
         return int(obs.get["rows"])
 
-    def write_changes(self, name: str, df: DataFrame) -> int:
-        """Make the table hold exactly the rows of ``df``, which has a column ``load``,
-        and return their number. Only loads whose rows differ from the stored ones
-        are written.
-
-        All rows of both sides are compared, by a sum of their hashes for each
-        partition. Where a stored partition has no rows any more, the table is
-        replaced whole."""
-        if not self.exists(name):
-            return self.write(name, df, "replace")
-        layer = LAYERS[name]
-        columns = [F.col(f.name) for f in layer.schema.fields]
-        row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns])  # nulls alone leave a hash as it is
-        sides = [
-            rows.select(F.lit(stored).alias("stored"), *layer.partition_by, row_hash.cast("decimal(20,0)").alias("hash"))
-            for stored, rows in ((False, df), (True, self.read_by_load(name)))
-        ]
-        sums = sides[0].union(sides[1]).groupBy("stored", *layer.partition_by).agg(F.count("hash"), F.sum("hash")).collect()
-        width = len(layer.partition_by)
-        wanted, found = ({tuple(r[1 : width + 1]): tuple(r[width + 1 :]) for r in sums if r["stored"] == side} for side in (False, True))
-        if found.keys() - wanted.keys():
-            return self.write(name, df, "replace")
-        changed = sorted({part[-1] for part, rows in wanted.items() if found.get(part) != rows})
-        if changed:
-            self.write(name, df.where(F.col("load").isin(changed)), "append")
-        return sum(rows for rows, _ in wanted.values())
-
     def replace_partitions(self, name: str, df: DataFrame) -> int:
         """Replace only the partitions that ``df`` has rows for; others stay untouched.
 
