@@ -3,12 +3,16 @@ the bytes of a text.
 
 Texts are read whole, in segments of a fixed number of bytes. The network labels
 every byte from what stands before and after it in the segment; the probabilities
-of all bytes are averaged over the document. It is trained here with numpy, by
-backpropagation through time, on a bounded sample of labelled documents.
+of all bytes are averaged over the document.
+
+It is trained with numpy, by backpropagation through time. A first fit to some
+segments of each language gives all tasks the same start. From there, they learn from
+every labelled text, read whole, and the mean of their networks is the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +28,14 @@ UNKNOWN = "und"
 UNITS = 8
 SEGMENT_BYTES = 64
 BATCH_SEGMENTS = 4096
-#: The training sample: different texts per language, segments per text.
+#: What the first fit reads: different texts per language, segments per text.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_SEGMENTS = 6
 TRAINING_STEPS = 350
 TRAINING_BATCH = 256
+#: Segments at a time, and the size of steps, when every text is learned from.
+LEARNED_SEGMENTS = 1024
+LEARNING_RATE = 0.003
 
 
 def _soft(x: np.ndarray) -> np.ndarray:
@@ -36,19 +43,22 @@ def _soft(x: np.ndarray) -> np.ndarray:
     return x / (1 + np.abs(x))
 
 
-def _soft_slope(y: np.ndarray) -> np.ndarray:
+def _soft_slope(y: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Its derivative, from its value."""
-    return (1 - np.abs(y)) ** 2
+    np.subtract(1, np.abs(y, out=out), out=out)
+    return np.square(out, out=out)
 
 
 @dataclass
 class Network:
     """The languages and the weights: per direction the input table of each
     byte and the recurrent weights of the gates and the candidate, then the
-    output layer. Byte 0 pads segments and leaves the state at zero."""
+    output layer. Byte 0 pads segments and leaves the state at zero.
+    ``learned_bytes`` is the size of all texts read whole to learn from."""
 
     languages: list[str]
     weights: dict[str, np.ndarray]
+    learned_bytes: int = 0
 
     @classmethod
     def untrained(cls, languages: list[str], seed: int = 7) -> Network:
@@ -87,66 +97,98 @@ class Network:
         scores = np.exp(scores - scores.max(1, keepdims=True))
         return scores / scores.sum(1, keepdims=True)
 
-    def gradients(self, segments: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], float]:
+    def gradients(self, segments: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], float]:
         """Gradients of the mean loss over all bytes that are not padding, by
-        backpropagation through time, and the loss."""
+        backpropagation through time, and the loss. ``weights`` are those of the
+        segments in the gradients, 1 if not given."""
         steps: dict[str, list] = {"forward": [], "backward": []}
         both = np.concatenate([self._states(way, segments, steps[way]) for way in steps], axis=1)
         error = self.byte_probabilities(segments, both)
         real = (segments != 0)[:, None]
         loss = -float((np.log(error[:, labels, np.arange(len(labels))] + 1e-9) * real[:, 0]).sum() / real.sum())
         error[:, labels, np.arange(len(labels))] -= 1
-        error = error * real / real.sum()
-        found = {"output": np.einsum("tln,tun->lu", error, both, optimize=True), "bias": error.sum((0, 2))[:, None]}
-        to_states = self.weights["output"].T @ error
+        error *= real / np.float32(real.sum())
+        if weights is not None:
+            error *= weights.astype(np.float32)
+        found = {"output": (error @ both.transpose(0, 2, 1)).sum(0), "bias": error.sum((0, 2))[:, None]}
+        to_states, places = self.weights["output"].T @ error, segments.ravel().astype(np.intp)
         for way, part in (("forward", to_states[:, :UNITS]), ("backward", to_states[:, UNITS:])):
             gates_of, state_of = self.weights[f"{way}_gates"], self.weights[f"{way}_state"]
             to_gates, to_state = np.zeros_like(gates_of), np.zeros_like(state_of)
             given = np.empty((len(segments), 3 * UNITS, segments.shape[1]), np.float32)
-            carried = np.zeros(part.shape[1:], np.float32)
-            for at, before, gates, candidate in reversed(steps[way]):
+            here, by_reset_state, spare = np.zeros((3, UNITS, segments.shape[1]), np.float32)
+            slopes = np.empty_like(given[0, : 2 * UNITS])
+            for at, before, gates, candidate in reversed(steps[way]):  # in place, as new arrays would take most of the time
                 update, reset = gates[:UNITS], gates[UNITS:]
-                here = carried + part[at]
-                by_candidate = here * (1 - update) * _soft_slope(candidate)
-                by_reset_state = state_of.T @ by_candidate
-                by_gates = np.concatenate([here * (before - candidate), by_reset_state * before]) * 0.5 * _soft_slope(2 * gates - 1)
-                to_state += by_candidate @ (reset * before).T
+                by_gates, by_candidate = given[at, : 2 * UNITS], given[at, 2 * UNITS :]
+                here += part[at]
+                _soft_slope(candidate, by_candidate)
+                by_candidate *= here
+                by_candidate *= np.subtract(1, update, out=spare)
+                np.matmul(state_of.T, by_candidate, out=by_reset_state)
+                np.subtract(before, candidate, out=by_gates[:UNITS])
+                by_gates[:UNITS] *= here
+                np.multiply(by_reset_state, before, out=by_gates[UNITS:])
+                np.multiply(gates, 2, out=slopes)
+                slopes -= 1
+                by_gates *= _soft_slope(slopes, slopes)
+                by_gates *= 0.5
+                to_state += by_candidate @ np.multiply(reset, before, out=spare).T
                 to_gates += by_gates @ before.T
-                carried = here * update + by_reset_state * reset + gates_of.T @ by_gates
-                given[at, : 2 * UNITS], given[at, 2 * UNITS :] = by_gates, by_candidate
+                here *= update
+                by_reset_state *= reset
+                here += by_reset_state
+                here += np.matmul(gates_of.T, by_gates, out=spare)
             by_unit = given.transpose(1, 0, 2).reshape(3 * UNITS, -1)
-            table = np.array([np.bincount(segments.ravel(), row, 256) for row in by_unit], np.float32)
+            table = np.array([np.bincount(places, row, 256) for row in by_unit], np.float32)
             table[:, 0] = 0
             found |= {f"{way}_input": table, f"{way}_gates": to_gates, f"{way}_state": to_state}
         return found, loss
 
 
+class Descent:
+    """Steps of a network down its gradients, each weight's in proportion to how
+    steady its gradient is (Adam)."""
+
+    def __init__(self, network: Network) -> None:
+        self.network, self.steps = network, 0
+        self.mean = {k: np.zeros_like(w) for k, w in network.weights.items()}
+        self.square = {k: np.zeros_like(w) for k, w in network.weights.items()}
+
+    def step(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        for k, gradient in gradients.items():
+            self.mean[k] += 0.1 * (gradient - self.mean[k])
+            self.square[k] += 0.01 * (gradient**2 - self.square[k])
+            size = np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-7
+            self.network.weights[k] -= (rate * self.mean[k] / (1 - 0.9**self.steps) / size).astype(np.float32)
+
+
 def train(segments: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = TRAINING_STEPS, seed: int = 7) -> Network:
     """A network fitted to byte segments (one per row, padded with 0) and the
     numbers of their languages, all languages weighing alike."""
     network, rng = Network.untrained(languages, seed), np.random.default_rng(seed)
     of_language = [np.flatnonzero(labels == k) for k in range(len(languages))]
-    mean = {k: np.zeros_like(w) for k, w in network.weights.items()}
-    square = {k: np.zeros_like(w) for k, w in network.weights.items()}
+    descent = Descent(network)
     for step in range(1, steps + 1):
         drawn = rng.integers(0, len(languages), TRAINING_BATCH)
         rows = np.array([rng.choice(of_language[k]) for k in drawn])
         found, _ = network.gradients(np.ascontiguousarray(segments[rows].T), labels[rows])
-        rate = 0.03 * min(1, 2 * (1 - step / (steps + 1)))
-        for k, gradient in found.items():
-            mean[k] += 0.1 * (gradient - mean[k])
-            square[k] += 0.01 * (gradient**2 - square[k])
-            network.weights[k] -= (rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
+        descent.step(found, 0.03 * min(1, 2 * (1 - step / (steps + 1))))
     return network
 
 
+def labelled_texts(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of the documents that can be learned from."""
+    text = text_or_empty(docs)
+    return docs.filter(docs["lang"].isNotNull() & text.rlike(r"\p{L}")).select(docs["lang"].alias("lang"), text.alias("text"))
+
+
 def training_segments(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Byte segments of a sample of labelled documents, their language numbers
     and the languages. The sample has up to about ``documents`` different texts
     of each language and segments from all over each text."""
-    text = text_or_empty(docs)
-    labelled = docs.filter(docs["lang"].isNotNull() & text.rlike(r"\p{L}")).select(docs["lang"].alias("lang"), text.alias("text"))
-    chosen, counts = sample_of_each(labelled, "lang", documents)
+    chosen, counts = sample_of_each(labelled_texts(docs), "lang", documents)
     languages = sorted(counts)
     if not languages:
         return np.zeros((0, SEGMENT_BYTES), np.uint8), np.zeros(0, np.int64), []
@@ -159,22 +201,66 @@ def training_segments(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> tup
     return np.frombuffer(pieces, np.uint8).reshape(-1, SEGMENT_BYTES), sample["lang"].map(languages.index).to_numpy(np.int64), languages
 
 
-def document_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
-    """Each text's language probabilities, averaged over all its bytes."""
+def text_segments(texts: pa.Array, at_once: int, mixed: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All segments of whole texts, up to ``at_once`` at a time: the text of each,
+    its bytes (one segment per column, padded with 0) and which are not padding.
+    They come in the order of the texts, or ``mixed``."""
     raw, bounds = text_bytes(texts)
-    sizes = np.diff(bounds)
-    segments = -(-sizes // SEGMENT_BYTES)
+    segments = -(-np.diff(bounds) // SEGMENT_BYTES)
     of_text = np.repeat(np.arange(len(texts)), segments)
     begin = np.repeat(bounds[:-1], segments) + SEGMENT_BYTES * (np.arange(len(of_text)) - np.repeat(np.cumsum(segments) - segments, segments))
+    if mixed:
+        order = np.random.default_rng(len(of_text)).permutation(len(of_text))
+        of_text, begin = of_text[order], begin[order]
     end = bounds[1:][of_text]
+    for at in range(0, len(of_text), at_once):
+        places = begin[at : at + at_once] + np.arange(SEGMENT_BYTES)[:, None]
+        inside = places < end[at : at + at_once]
+        yield of_text[at : at + at_once], np.where(inside, raw[np.minimum(places, len(raw) - 1)], 0), inside
+
+
+def learn_from_all(docs: DataFrame, network: Network) -> Network:
+    """The network after learning from every labelled text, read whole.
+
+    Different texts are dealt to tasks by their hash, so each meets all languages,
+    and copies count once. Every task goes on from the given network over its own
+    texts. The result is the mean of their networks, weighted by the bytes they
+    read. All languages weigh alike.
+    """
+    texts = labelled_texts(docs)
+    sizes = texts.select("lang", F.xxhash64("text").alias("key"), F.octet_length("text").alias("bytes")).distinct()
+    of_language = {row["lang"]: row["bytes"] for row in sizes.groupBy("lang").agg(F.sum("bytes").alias("bytes")).collect()}
+    languages = network.languages
+    balance = np.array([sum(of_language.values()) / len(languages) / of_language[k] for k in languages])
+
+    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        np.empty(2**25 - 2**13, np.uint8)  # once freed, the C library keeps memory of this size for the next steps
+        own, read = Network(languages, {k: w.copy() for k, w in network.weights.items()}), 0
+        descent = Descent(own)
+        for batch in batches:
+            labels = np.array([languages.index(k) for k in batch.column("lang").to_pylist()], np.int64)
+            for of_text, segments, inside in text_segments(batch.column("text"), LEARNED_SEGMENTS, mixed=True):
+                found, _ = own.gradients(segments, labels[of_text], balance[labels[of_text]])
+                descent.step(found, LEARNING_RATE * len(of_text) / LEARNED_SEGMENTS)
+                read += int(inside.sum())
+        if read:
+            values = np.concatenate([w.ravel() for w in own.weights.values()]).astype(float)
+            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values * read), pa.array(np.full(len(values), read))], names=["place", "value", "bytes"])
+
+    rows = texts.distinct().mapInArrow(learned, "place long, value double, bytes long")
+    sums = rows.groupBy("place").agg(F.sum("value").alias("value"), F.sum("bytes").alias("bytes")).toPandas().sort_values("place")  # bounded by the network's size
+    values = (sums["value"] / sums["bytes"]).to_numpy(np.float32)
+    ends = np.cumsum([w.size for w in network.weights.values()])
+    parts = np.split(values, ends[:-1])
+    return Network(languages, {k: part.reshape(w.shape) for (k, w), part in zip(network.weights.items(), parts, strict=True)}, int(sums["bytes"].iloc[0]))
+
+
+def document_probabilities(network: Network, texts: pa.Array) -> np.ndarray:
+    """Each text's language probabilities, averaged over all its bytes."""
     sums = np.zeros((len(texts), len(network.languages)))
-    for at in range(0, len(of_text), BATCH_SEGMENTS):
-        places = begin[at : at + BATCH_SEGMENTS] + np.arange(SEGMENT_BYTES)[:, None]
-        inside = places < end[at : at + BATCH_SEGMENTS]
-        block = np.where(inside, raw[np.minimum(places, len(raw) - 1)], 0)
-        pooled = np.einsum("tln,tn->nl", network.byte_probabilities(block), inside.astype(np.float32))
-        np.add.at(sums, of_text[at : at + BATCH_SEGMENTS], pooled)
-    return sums / np.maximum(sizes, 1)[:, None]
+    for of_text, segments, inside in text_segments(texts, BATCH_SEGMENTS):
+        np.add.at(sums, of_text, np.einsum("tln,tn->nl", network.byte_probabilities(segments), inside.astype(np.float32)))
+    return sums / np.maximum(np.diff(text_bytes(texts)[1]), 1)[:, None]
 
 
 def identify(docs: DataFrame, network: Network) -> DataFrame:
@@ -200,6 +286,6 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
 
 
 def learn_languages(docs: DataFrame) -> Network:
-    """A network trained on a sample of the documents whose ``lang`` is known."""
+    """A network that has learned from all documents whose ``lang`` is known."""
     segments, labels, languages = training_segments(docs)
-    return train(segments, labels, languages) if languages else Network([], {})
+    return learn_from_all(docs, train(segments, labels, languages)) if languages else Network([], {})

@@ -50,6 +50,15 @@ def test_unknown_languages_keep_texts_with_letters(docs_of, spark):
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs_of(rows), "").collect()] == [3]
 
 
+def test_language_stage_learns_from_every_text(spark, docs_of, monkeypatch):
+    networks, identify = [], corpus_pipeline.identify
+    monkeypatch.setattr(corpus_pipeline, "identify", lambda docs, network: networks.append(network) or identify(docs, network))
+    texts = {"x": [prose(k, 30 * k) for k in range(1, 20)], "y": [prose(k, 400).upper() for k in range(5)]}
+    docs = docs_of(enumerate(texts["x"] * 2), "x").union(docs_of(enumerate(texts["y"]), "y")).union(docs_of([(50, prose(50)), (51, None)]))
+    assert corpus_pipeline.known_language(spark, docs, "").count() > 0
+    assert networks[0].learned_bytes == sum(len(t) for of in texts.values() for t in of)
+
+
 def test_leak_stage_learns_from_every_passage(spark, tmp_path, docs_of, monkeypatch):
     learned, learn = [], benchmark_leaks.latent_space
 
