@@ -26,6 +26,7 @@ from fareline.llm.words import text_bytes, text_slices
 
 UNKNOWN = "und"
 UNITS = 8
+WAYS = ("forward", "backward")
 SEGMENT_BYTES = 64
 BATCH_SEGMENTS = 4096
 #: What the first fit reads: different texts per language, segments per text.
@@ -38,9 +39,18 @@ LEARNED_SEGMENTS = 1024
 LEARNING_RATE = 0.003
 
 
-def _soft(x: np.ndarray) -> np.ndarray:
-    """An activation between -1 and 1 that costs no exponential."""
-    return x / (1 + np.abs(x))
+def _keep_freed_memory() -> None:
+    """Once memory of this size was freed, the C library keeps what later steps
+    free for the next ones, as getting it anew from the system takes time."""
+    np.empty(2**25 - 2**13, np.uint8)
+
+
+def _soft(x: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """An activation between -1 and 1 that costs no exponential, in place."""
+    np.abs(x, out=spare)
+    spare += 1
+    x /= spare
+    return x
 
 
 def _soft_slope(y: np.ndarray, out: np.ndarray) -> np.ndarray:
@@ -49,6 +59,38 @@ def _soft_slope(y: np.ndarray, out: np.ndarray) -> np.ndarray:
     return np.square(out, out=out)
 
 
+def _sums_by_byte(segments: np.ndarray, parts: list[np.ndarray]) -> np.ndarray:
+    """Sums over all places that hold a byte, as (part, direction, byte, unit), of
+    values by step, direction, segment and unit. Padding counts as nothing."""
+    places = np.stack([segments, segments[::-1] + np.int16(256)], axis=1).ravel()
+    order, ends = np.argsort(places, kind="stable"), np.cumsum(np.bincount(places, minlength=512))
+    sums, ones = np.zeros((len(parts), 512, UNITS), parts[0].dtype), np.ones(len(places), parts[0].dtype)
+    for part, values in enumerate(parts):
+        rows = values.reshape(-1, UNITS).take(order, axis=0)
+        for place in np.flatnonzero(np.diff(ends, prepend=0)):
+            if place % 256:
+                begin, end = ends[place - 1], ends[place]
+                sums[part, place] = ones[begin:end] @ rows[begin:end]
+    return sums.reshape(len(parts), 2, 256, UNITS)
+
+
+@dataclass
+class Steps:
+    """What backpropagation needs of every step, both directions at once: the state
+    before the first and after each, the update and the reset gate, the candidate, and
+    the state before it as the reset gate lets it through. With fewer steps than a
+    segment has bytes, later ones take the place of earlier ones."""
+
+    states: np.ndarray
+    gates: np.ndarray
+    candidate: np.ndarray
+    recalled: np.ndarray
+
+    @classmethod
+    def empty(cls, steps: int, segments: int, kind: np.dtype) -> Steps:
+        return cls(*(np.empty((*shape, 2, segments, UNITS), kind) for shape in ((steps + 1,), (2, steps), (steps,), (steps,))))
+
+
 @dataclass
 class Network:
     """The languages and the weights: per direction the input table of each
@@ -65,84 +107,109 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: rng.normal(0, scale, shape).astype(np.float32)
         weights = {"output": draw(len(languages), 2 * UNITS, scale=0.3), "bias": np.zeros((len(languages), 1), np.float32)}
-        for way in ("forward", "backward"):
+        for way in WAYS:
             weights[f"{way}_input"] = draw(3 * UNITS, 256, scale=0.5)
             weights[f"{way}_input"][:, 0] = 0
             weights[f"{way}_gates"] = draw(2 * UNITS, UNITS, scale=0.3)
             weights[f"{way}_state"] = draw(UNITS, UNITS, scale=0.3)
         return cls(languages, weights)
 
-    def _states(self, way: str, segments: np.ndarray, steps: list | None = None) -> np.ndarray:
-        """The state after each byte, read in one direction: (byte, unit,
-        segment). ``steps`` collects what backpropagation needs."""
-        table, gates_of, state_of = (self.weights[f"{way}_{k}"] for k in ("input", "gates", "state"))
-        states = np.empty((len(segments), UNITS, segments.shape[1]), np.float32)
-        state = np.zeros(states.shape[1:], np.float32)
-        for at in range(len(segments)) if way == "forward" else range(len(segments) - 1, -1, -1):
-            given = table.take(segments[at], axis=1)
-            gates = 0.5 + 0.5 * _soft(given[: 2 * UNITS] + gates_of @ state)
-            update, reset = gates[:UNITS], gates[UNITS:]
-            candidate = _soft(given[2 * UNITS :] + state_of @ (reset * state))
-            if steps is not None:
-                steps.append((at, state, gates, candidate))
-            state = candidate + update * (state - candidate)
-            states[at] = state
-        return states
-
-    def byte_probabilities(self, segments: np.ndarray, both: np.ndarray | None = None) -> np.ndarray:
+    def _both_ways(self, kind: str, parts: int) -> np.ndarray:
+        """The weights of a kind as (part, direction, unit, input)."""
+        return np.stack([self.weights[f"{way}_{kind}"].reshape(parts, UNITS, -1) for way in WAYS], axis=1)
+
+    def _read(self, segments: np.ndarray, steps: Steps) -> np.ndarray:
+        """What each step says of the languages: (step, direction, language,
+        segment). Both directions are read at once, the backward one from the last
+        byte. ``steps`` keeps what it has room for."""
+        (length, count), table = segments.shape, self._both_ways("input", 3).swapaxes(2, 3).reshape(3, 2 * 256, UNITS)
+        gates_of, state_of = (np.ascontiguousarray(of.swapaxes(-1, -2)) for of in (self._both_ways("gates", 2), self._both_ways("state", 1)[0]))
+        rows = np.concatenate([segments, segments[::-1] + np.intp(256)], axis=1)
+        output = np.stack(np.split(self.weights["output"], 2, axis=1))
+        scores = np.empty((length, 2, output.shape[1], count), table.dtype)
+        steps.states[0] = 0
+        given = np.empty((3, 2 * count, UNITS), table.dtype)
+        by_gate, by_state = given[:2].reshape(2, 2, count, UNITS), given[2].reshape(2, count, UNITS)
+        for step in range(length):  # in place, as new arrays would take most of the time
+            before, state = (steps.states[k % len(steps.states)] for k in (step, step + 1))
+            at = step % len(steps.candidate)
+            gates, candidate, recalled = steps.gates[:, at], steps.candidate[at], steps.recalled[at]
+            for part in range(3):
+                np.take(table[part], rows[step], axis=0, out=given[part], mode="clip")
+            np.matmul(before, gates_of, out=gates)
+            gates += by_gate
+            _soft(gates, by_gate)
+            gates *= 0.5
+            gates += 0.5
+            np.multiply(gates[1], before, out=recalled)
+            np.matmul(recalled, state_of, out=candidate)
+            candidate += by_state
+            _soft(candidate, by_state)
+            np.subtract(before, candidate, out=state)
+            state *= gates[0]
+            state += candidate
+            np.matmul(output, state.swapaxes(1, 2), out=scores[step])
+        return scores
+
+    def byte_probabilities(self, segments: np.ndarray, steps: Steps | None = None) -> np.ndarray:
         """Language probabilities of every byte: (byte, language, segment)."""
-        if both is None:
-            both = np.concatenate([self._states(way, segments) for way in ("forward", "backward")], axis=1)
-        scores = self.weights["output"] @ both + self.weights["bias"]
-        scores = np.exp(scores - scores.max(1, keepdims=True))
-        return scores / scores.sum(1, keepdims=True)
+        by_way = self._read(segments, steps or Steps.empty(1, segments.shape[1], self.weights["output"].dtype))
+        scores = by_way[:, 0] + by_way[::-1, 1]
+        scores += self.weights["bias"]
+        scores -= scores.max(1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(1, keepdims=True)
+        return scores
 
     def gradients(self, segments: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], float]:
         """Gradients of the mean loss over all bytes that are not padding, by
         backpropagation through time, and the loss. ``weights`` are those of the
         segments in the gradients, 1 if not given."""
-        steps: dict[str, list] = {"forward": [], "backward": []}
-        both = np.concatenate([self._states(way, segments, steps[way]) for way in steps], axis=1)
-        error = self.byte_probabilities(segments, both)
+        (length, count), kind = segments.shape, self.weights["output"].dtype
+        steps = Steps.empty(length, count, kind)
+        error, states = self.byte_probabilities(segments, steps), steps.states
         real = (segments != 0)[:, None]
-        loss = -float((np.log(error[:, labels, np.arange(len(labels))] + 1e-9) * real[:, 0]).sum() / real.sum())
-        error[:, labels, np.arange(len(labels))] -= 1
-        error *= real / np.float32(real.sum())
+        loss = -float((np.log(error[:, labels, np.arange(count)] + 1e-9) * real[:, 0]).sum() / real.sum())
+        error[:, labels, np.arange(count)] -= 1
+        error *= real / kind.type(real.sum())
         if weights is not None:
-            error *= weights.astype(np.float32)
-        found = {"output": (error @ both.transpose(0, 2, 1)).sum(0), "bias": error.sum((0, 2))[:, None]}
-        to_states, places = self.weights["output"].T @ error, segments.ravel().astype(np.intp)
-        for way, part in (("forward", to_states[:, :UNITS]), ("backward", to_states[:, UNITS:])):
-            gates_of, state_of = self.weights[f"{way}_gates"], self.weights[f"{way}_state"]
-            to_gates, to_state = np.zeros_like(gates_of), np.zeros_like(state_of)
-            given = np.empty((len(segments), 3 * UNITS, segments.shape[1]), np.float32)
-            here, by_reset_state, spare = np.zeros((3, UNITS, segments.shape[1]), np.float32)
-            slopes = np.empty_like(given[0, : 2 * UNITS])
-            for at, before, gates, candidate in reversed(steps[way]):  # in place, as new arrays would take most of the time
-                update, reset = gates[:UNITS], gates[UNITS:]
-                by_gates, by_candidate = given[at, : 2 * UNITS], given[at, 2 * UNITS :]
-                here += part[at]
-                _soft_slope(candidate, by_candidate)
-                by_candidate *= here
-                by_candidate *= np.subtract(1, update, out=spare)
-                np.matmul(state_of.T, by_candidate, out=by_reset_state)
-                np.subtract(before, candidate, out=by_gates[:UNITS])
-                by_gates[:UNITS] *= here
-                np.multiply(by_reset_state, before, out=by_gates[UNITS:])
-                np.multiply(gates, 2, out=slopes)
-                slopes -= 1
-                by_gates *= _soft_slope(slopes, slopes)
-                by_gates *= 0.5
-                to_state += by_candidate @ np.multiply(reset, before, out=spare).T
-                to_gates += by_gates @ before.T
-                here *= update
-                by_reset_state *= reset
-                here += by_reset_state
-                here += np.matmul(gates_of.T, by_gates, out=spare)
-            by_unit = given.transpose(1, 0, 2).reshape(3 * UNITS, -1)
-            table = np.array([np.bincount(places, row, 256) for row in by_unit], np.float32)
-            table[:, 0] = 0
-            found |= {f"{way}_input": table, f"{way}_gates": to_gates, f"{way}_state": to_state}
+            error *= weights.astype(kind)
+        to_states, by_way = np.empty_like(states[1:]), []
+        for way, of in enumerate(np.split(self.weights["output"], 2, axis=1)):
+            errors = error[:: 1 - 2 * way]  # in the order of the steps
+            by_way.append((errors @ states[1:, way]).sum(0))
+            np.matmul(errors.swapaxes(1, 2), of, out=to_states[:, way])
+        found = {"output": np.concatenate(by_way, axis=1), "bias": error.sum((0, 2))[:, None]}
+        gates_back, state_back = 2 * self._both_ways("gates", 2), self._both_ways("state", 1)[0]
+        here, by_recalled, spare = np.zeros((3, 2, count, UNITS), kind)
+        back, slopes = np.empty((2, 2, 2, count, UNITS), kind)
+        for step in range(length - 1, -1, -1):  # what a step kept gives way to its gradients, the gates' halved
+            before, gates, candidate = states[step], steps.gates[:, step], steps.candidate[step]
+            here += to_states[step]
+            np.subtract(1, gates, out=slopes)
+            _soft_slope(candidate, spare)
+            np.subtract(before, candidate, out=back[0])
+            back[0] *= here
+            np.multiply(spare, here, out=candidate)
+            candidate *= slopes[0]
+            np.matmul(candidate, state_back, out=by_recalled)
+            np.multiply(by_recalled, before, out=back[1])
+            here *= gates[0]
+            by_recalled *= gates[1]
+            here += by_recalled
+            np.minimum(gates, slopes, out=gates)
+            gates *= gates
+            gates *= back
+            np.matmul(gates, gates_back, out=back)
+            here += back[0]
+            here += back[1]
+        to_gates = 2 * (steps.gates.swapaxes(3, 4) @ states[:-1]).sum(1)
+        to_state = (steps.candidate.swapaxes(2, 3) @ steps.recalled).sum(0)
+        tables = _sums_by_byte(segments, [*steps.gates, steps.candidate])
+        tables[:2] *= 2
+        for way, name in enumerate(WAYS):
+            table = tables[:, way].swapaxes(1, 2).reshape(3 * UNITS, 256)
+            found |= {f"{name}_input": table, f"{name}_gates": to_gates[:, way].reshape(-1, UNITS), f"{name}_state": to_state[way]}
         return found, loss
 
 
@@ -234,7 +301,7 @@ def learn_from_all(docs: DataFrame, network: Network) -> Network:
     balance = np.array([sum(of_language.values()) / len(languages) / of_language[k] for k in languages])
 
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        np.empty(2**25 - 2**13, np.uint8)  # once freed, the C library keeps memory of this size for the next steps
+        _keep_freed_memory()
         own, read = Network(languages, {k: w.copy() for k, w in network.weights.items()}), 0
         descent = Descent(own)
         for batch in batches:
@@ -274,6 +341,7 @@ def identify(docs: DataFrame, network: Network) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
+        _keep_freed_memory()
         found = [document_probabilities(network, part) for _, part in text_slices(texts)]
         chances = np.concatenate(found) if found else np.zeros((0, len(network.languages)))
         names = pa.array(network.languages, pa.string()).take(pa.array(chances.argmax(1)))

@@ -15,7 +15,7 @@ from corpus_pipeline import one_of_each_group, without_benchmark_items
 from fareline.llm.benchmark_leaks import benchmark_leaks
 from fareline.llm.exact_dedup import mark_copies, with_possible_repeats
 from fareline.llm.groups import linked_groups
-from fareline.llm.language import UNKNOWN, Network, identify, learn_languages, training_segments
+from fareline.llm.language import UNKNOWN, Network, Steps, identify, learn_languages, training_segments
 from fareline.llm.line_dedup import drop_frequent_lines
 from fareline.llm.near_dedup import dealt_between_groups, dealt_once, near_duplicates, shared_bands
 from fareline.llm.packing import END_OF_DOCUMENT, pack_documents, placements
@@ -200,6 +200,27 @@ def test_language_gradients_and_accuracy(spark, docs_of, odd_rows):
     assert {r.lang_pred for r in none} == {UNKNOWN} and len(none) == len(odd_rows)
 
 
+def test_language_network_reads_both_directions_at_once():
+    rnd = np.random.default_rng(11)
+    network, soft = Network.untrained(["a", "b", "c"]), lambda x: x / (1 + np.abs(x))
+    segments, labels = rnd.integers(1, 256, (12, 5)).astype(np.uint8), np.array([0, 1, 2, 0, 1])
+    segments[7:, 3] = 0
+    steps = Steps.empty(12, 5, np.float32)
+    kept = network.byte_probabilities(segments, steps)
+    assert network.byte_probabilities(segments) == pytest.approx(kept, abs=1e-6)
+    for way, name in enumerate(("forward", "backward")):
+        table, gates_of, state_of = (network.weights[f"{name}_{k}"] for k in ("input", "gates", "state"))
+        for segment in range(5):
+            state = np.zeros(8)
+            for step, byte in enumerate(segments[:: 1 - 2 * way, segment]):
+                update, reset = np.split(0.5 + 0.5 * soft(table[:16, byte] + gates_of @ state), 2)
+                state = update * state + (1 - update) * soft(table[16:, byte] + state_of @ (reset * state))
+                assert steps.states[step + 1, way, segment] == pytest.approx(state, abs=1e-5)
+    found, _ = network.gradients(segments, labels)
+    for name in ("forward_input", "backward_input"):
+        assert set(np.flatnonzero(np.abs(found[name]).sum(0))) == set(segments[segments != 0])
+
+
 def test_toxicity_finds_the_offending_sentence(spark, docs_of, odd_rows):
     rnd = random.Random(7)
     letters = "abcdefgh"
